@@ -131,6 +131,23 @@ def exact_split(df: DataFrame, fraction: float, seed: int, keys: Sequence[str] =
     return hashed.withColumn(out, label).drop("_h")
 
 
+def exact_folds(df: DataFrame, k: int, seed: int, keys: Sequence[str] = ("row_id",),
+                salt: str = "fold", out: str = "fold") -> DataFrame:
+    """Assign each row to one of k folds at random; sizes differ by at most 1.
+
+    Fold j holds the rows ranked floor(j n / k) to floor((j + 1) n / k) - 1
+    in hash order; the k - 1 boundaries are found like a sample cutoff.
+    """
+    keys = list(keys)
+    hashed = df.withColumn("_h", order_hash(keys, seed, salt))
+    n = hashed.count()
+    fold = F.lit(0)
+    for j in range(1, k):
+        cut = find_cutoff(hashed, keys, (j * n) // k)
+        fold = fold + F.when(within_cutoff(cut, keys), F.lit(0)).otherwise(F.lit(1))
+    return hashed.withColumn(out, fold.cast("int")).drop("_h")
+
+
 def _maybe_repeated(keys: Sequence[str]) -> bool:
     return list(keys) != ["row_id"]
 
