@@ -21,6 +21,14 @@ from cinestat.sources.tables import read_credits, read_model_extract
 class Catalogue:
     """Credits of one data folder and the views derived from them."""
 
+    _materialized: dict[tuple[str, str], "Catalogue"] = {}
+
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
+        """The materialized catalogue of this folder if one is active, else a lazy one."""
+        key = (spark.sparkContext.applicationId, data_dir)
+        return cls._materialized.get(key) or cls(spark, data_dir)
+
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
@@ -48,11 +56,20 @@ class Catalogue:
         return self._titles
 
     def materialize(self) -> "Catalogue":
-        """Write ``dedup`` and ``titles`` to the work folder and read them back."""
+        """Write ``dedup`` and ``titles`` to the work folder and read them back.
+
+        Until :meth:`release`, analyses of the same folder in this session
+        start from the written tables instead of recomputing them.
+        """
         self._dedup = write_table(self.dedup, run_path(self.spark, "credits_dedup"))
         self._titles = write_table(self.titles, run_path(self.spark, "titles_first_credit"))
+        Catalogue._materialized[(self.spark.sparkContext.applicationId, self.data_dir)] = self
         return self
 
+    def release(self) -> None:
+        """Stop offering the written tables to other analyses."""
+        Catalogue._materialized.pop((self.spark.sparkContext.applicationId, self.data_dir), None)
+
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a DataFrame as parquet and return the table read back."""

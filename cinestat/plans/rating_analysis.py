@@ -52,17 +52,17 @@ def titles_first_credit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing values per credits column (NaN ratings count as missing)."""
-    return _null_profile(Catalogue(spark, data_dir).dedup, CREDIT_COLUMNS)
+    return _null_profile(Catalogue.of(spark, data_dir).dedup, CREDIT_COLUMNS)
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, column types and the first ten values in file order."""
-    return _table_profile(Catalogue(spark, data_dir).dedup)
+    return _table_profile(Catalogue.of(spark, data_dir).dedup)
 
 
 def cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact distinct values per column, a missing value counted once."""
-    return _cardinality(Catalogue(spark, data_dir).dedup, CREDIT_COLUMNS)
+    return _cardinality(Catalogue.of(spark, data_dir).dedup, CREDIT_COLUMNS)
 
 
 def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,29 +71,29 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     Exact repeats do not change distinct counts, so the estimate is taken
     over the raw credits and skips the deduplication shuffle.
     """
-    return _approx_cardinality(Catalogue(spark, data_dir).credits, CREDIT_COLUMNS)
+    return _approx_cardinality(Catalogue.of(spark, data_dir).credits, CREDIT_COLUMNS)
 
 
 def genre_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct genres in the order they first appear in the file."""
-    return first_seen(Catalogue(spark, data_dir).dedup, "genre")
+    return first_seen(Catalogue.of(spark, data_dir).dedup, "genre")
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, exact median, sample sd, min and max of ratings, credit grain."""
-    return summary_stats(Catalogue(spark, data_dir).dedup, "rating")
+    return summary_stats(Catalogue.of(spark, data_dir).dedup, "rating")
 
 
 def approx_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """As :func:`rating_summary` with a sketch-based median for huge extracts."""
-    return summary_stats(Catalogue(spark, data_dir).dedup, "rating", exact_median=False)
+    return summary_stats(Catalogue.of(spark, data_dir).dedup, "rating", exact_median=False)
 
 
 # --- counts per year and decade --------------------------------------------
 
 def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits per year where both contains_genre and country are missing."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     return (d.filter(F.col("contains_genre").isNull() & F.col("country").isNull())
             .groupBy("year").agg(F.count(F.lit(1)).alias("n"))
             .orderBy(F.desc("n"), F.asc_nulls_first("year")))
@@ -101,20 +101,20 @@ def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def credits_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credits (not films) per release year, the yearly volume series."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     return d.groupBy("year").agg(F.count(F.lit(1)).alias("count"))
 
 
 def titles_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per decade label (``1990s``; ``NAs`` for a missing year)."""
-    t = Catalogue(spark, data_dir).titles
+    t = Catalogue.of(spark, data_dir).titles
     return (t.groupBy(decade_label("year").alias("decade"))
             .agg(F.count(F.lit(1)).alias("titles")))
 
 
 def genre_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of the titles of its decade."""
-    t = Catalogue(spark, data_dir).titles.filter(F.col("genre").isNotNull())
+    t = Catalogue.of(spark, data_dir).titles.filter(F.col("genre").isNotNull())
     t = t.withColumn("decade", decade_label("year"))
     return share_of_group(t, "decade", "genre", count="titles").select(
         "decade", "genre", "titles", "share")
@@ -137,12 +137,12 @@ def top_genres_per_year_from(titles: DataFrame) -> DataFrame:
 
 def top_genres_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-rated genres of each year, title grain, average ranks."""
-    return top_genres_per_year_from(Catalogue(spark, data_dir).titles)
+    return top_genres_per_year_from(Catalogue.of(spark, data_dir).titles)
 
 
 def recent_top_genres(spark: SparkSession, data_dir: str, after: int = 2017) -> DataFrame:
     """Top genres of years after ``after``, genres ordered by mean score."""
-    top = top_genres_per_year_from(Catalogue(spark, data_dir).titles)
+    top = top_genres_per_year_from(Catalogue.of(spark, data_dir).titles)
     recent = top.filter(F.col("year") > after)
     positions = order_levels(recent, "genre", "avg_score")
     return recent.join(positions, "genre").select(
@@ -151,7 +151,7 @@ def recent_top_genres(spark: SparkSession, data_dir: str, after: int = 2017) ->
 
 def top_genres_by_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k genres with most titles (genre filtered before title grain)."""
-    d = Catalogue(spark, data_dir).dedup.filter(F.col("genre").isNotNull())
+    d = Catalogue.of(spark, data_dir).dedup.filter(F.col("genre").isNotNull())
     films = keep_first(d, "title").groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
     return films.orderBy(F.desc("films"), F.asc("genre")).limit(k)
 
@@ -159,7 +159,7 @@ def top_genres_by_titles(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 def low_rated_titles(spark: SparkSession, data_dir: str, genre: str = "Crime",
                      year: int = 2020, below: float = 5.65) -> DataFrame:
     """Titles of one genre and year rated below a threshold, lowest first."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     sel = d.filter((F.col("genre") == genre) & (F.col("year") == year)
                    & (F.col("rating") < below))
     first = keep_first(sel, "title")
@@ -169,7 +169,7 @@ def low_rated_titles(spark: SparkSession, data_dir: str, genre: str = "Crime",
 def top_companies_per_decade(spark: SparkSession, data_dir: str, k: int = 3,
                              min_films: int = 5) -> DataFrame:
     """Best-rated companies per decade among those with > min_films titles."""
-    t = Catalogue(spark, data_dir).titles.filter(F.col("rating").isNotNull())
+    t = Catalogue.of(spark, data_dir).titles.filter(F.col("rating").isNotNull())
     t = t.withColumn("decade", decade_label("year"))
     stats = (t.groupBy("decade", "company")
              .agg(exact_mean("rating").alias("avg_rating"),
@@ -192,7 +192,7 @@ def _top_directors(rows: DataFrame, k: int, min_films: int) -> DataFrame:
 def top_directors(spark: SparkSession, data_dir: str, k: int = 5,
                   min_films: int = 20) -> DataFrame:
     """Best-rated directors with > min_films titles, via each title's first credit."""
-    t = Catalogue(spark, data_dir).titles
+    t = Catalogue.of(spark, data_dir).titles
     rows = t.filter((F.col("role") == "director") & F.col("rating").isNotNull())
     return _top_directors(rows, k, min_films)
 
@@ -200,7 +200,7 @@ def top_directors(spark: SparkSession, data_dir: str, k: int = 5,
 def top_directors_per_credit(spark: SparkSession, data_dir: str, k: int = 5,
                              min_films: int = 20) -> DataFrame:
     """Best-rated directors with > min_films titles, every directed title counted."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     rows = d.filter((F.col("role") == "director") & F.col("rating").isNotNull())
     return _top_directors(keep_first(rows, ["title", "person"]), k, min_films)
 
@@ -209,7 +209,7 @@ def top_directors_per_credit(spark: SparkSession, data_dir: str, k: int = 5,
 
 def genre_trend(spark: SparkSession, data_dir: str, since: int = 2014) -> DataFrame:
     """Yearly mean rating of the prominent genres after ``since``, title grain."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     sel = d.filter(F.col("rating").isNotNull() & F.col("genre").isin(PROMINENT_GENRES))
     first = keep_first(sel, "title").filter(F.col("year") > since)
     return first.groupBy("year", "genre").agg(exact_mean("rating").alias("avg_score"))
@@ -218,7 +218,7 @@ def genre_trend(spark: SparkSession, data_dir: str, since: int = 2014) -> DataFr
 def genre_yoy_change(spark: SparkSession, data_dir: str, genre: str = "Crime",
                      first_year: int = 2015, last_year: int = 2020) -> DataFrame:
     """Year-over-year percent change of one genre's mean rating."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     sel = d.filter((F.col("genre") == genre) & (F.col("year") >= first_year)
                    & (F.col("year") <= last_year))
     means = (keep_first(sel, "title").groupBy("year")
@@ -229,7 +229,7 @@ def genre_yoy_change(spark: SparkSession, data_dir: str, genre: str = "Crime",
 
 def genre_yoy_change_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year percent change of the mean rating, every genre."""
-    d = Catalogue(spark, data_dir).dedup
+    d = Catalogue.of(spark, data_dir).dedup
     sel = d.filter(F.col("genre").isNotNull() & F.col("year").isNotNull())
     means = (keep_first(sel, "title").groupBy("genre", "year")
              .agg(exact_mean("rating").alias("mean_score")))
@@ -241,11 +241,11 @@ def genre_yoy_change_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_runtime_corr(spark: SparkSession, data_dir: str, genre: str = "Drama") -> DataFrame:
     """2 x 2 Pearson matrix of rating and runtime over one genre's titles."""
-    t = Catalogue(spark, data_dir).titles.filter(F.col("genre") == genre)
+    t = Catalogue.of(spark, data_dir).titles.filter(F.col("genre") == genre)
     return corr_matrix(t, ["rating", "runtime"])
 
 
 def numeric_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """3 x 3 Pearson matrix of rating, runtime and year over all titles."""
-    return corr_matrix(Catalogue(spark, data_dir).titles, ["rating", "runtime", "year"])
+    return corr_matrix(Catalogue.of(spark, data_dir).titles, ["rating", "runtime", "year"])
 

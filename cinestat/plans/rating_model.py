@@ -52,7 +52,7 @@ class RatingModelInputs:
 
     @cached_property
     def catalogue(self) -> Catalogue:
-        return Catalogue(self.spark, self.data_dir)
+        return Catalogue.of(self.spark, self.data_dir)
 
     @cached_property
     def vocabulary_table(self) -> DataFrame:
@@ -220,3 +220,20 @@ def tree_cp_table(spark: SparkSession, data_dir: str) -> DataFrame:
     cands = candidate_cps(table)
     return spark.createDataFrame([(float(c), c in cands) for c in table],
                                  "cp double, candidate boolean")
+
+
+def rating_model_outputs(spark: SparkSession, data_dir: str,
+                         resamples: int = 25) -> dict[str, DataFrame]:
+    """Fit and save the tuned tree once; its report, tuning, predictions and
+    per-country test counts."""
+    inputs = RatingModelInputs(spark, data_dir)
+    result = _fit(inputs, resamples)
+    _save(inputs, result, "rating_tree")
+    tuning = spark.createDataFrame(result.rows, "cp double, rmse double, mae double, selected boolean")
+    scored = result.model.transform(inputs.split)
+    return {
+        "rating_model_report": _report(inputs, result.model, by_title=False),
+        "tree_bootstrap_tuning": tuning,
+        "rating_predictions": scored.select("row_id", "split", "rating", "prediction"),
+        "test_rows_by_country": test_rows_by_country(spark, data_dir),
+    }

@@ -34,6 +34,7 @@ VOCAB_SIZES = {"country": 10, "director_name": 30}
 LABEL_REPLACE = {"country": " ", "genre": "-", "director_name": " -'"}
 """Characters written as dots in each column's indicator labels."""
 OTHER = "Other"
+_ACTIVE: dict[tuple[str, str], "Segmentation"] = {}
 
 
 @dataclass
@@ -48,10 +49,23 @@ class Segmentation:
     starts: int = 10
     seed: int = 123
 
+    @classmethod
+    def of(cls, spark: SparkSession, data_dir: str) -> "Segmentation":
+        """The active (already fitted) segmentation of this folder, else a new one."""
+        return _ACTIVE.get((spark.sparkContext.applicationId, data_dir)) or cls(spark, data_dir)
+
+    def activate(self) -> "Segmentation":
+        """Offer this segmentation's fitted state to the other analyses."""
+        _ACTIVE[(self.spark.sparkContext.applicationId, self.data_dir)] = self
+        return self
+
+    def release(self) -> None:
+        _ACTIVE.pop((self.spark.sparkContext.applicationId, self.data_dir), None)
+
     @cached_property
     def raw(self) -> DataFrame:
         """``row_id`` and the five segment columns, before lumping."""
-        d = Catalogue(self.spark, self.data_dir).dedup
+        d = Catalogue.of(self.spark, self.data_dir).dedup
         rows = d.filter((F.col("year") >= self.since) & (F.col("role") == self.role))
         rows = rows.select("row_id", "country", "genre", F.col("person").alias("director_name"),
                            "rating", "year")
@@ -129,17 +143,17 @@ class Segmentation:
 
 def segment_input(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recent director credits with rare countries and directors lumped."""
-    return Segmentation(spark, data_dir).lumped
+    return Segmentation.of(spark, data_dir).lumped
 
 
 def segment_cardinalities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct values of each segment column before lumping."""
-    return cardinality_profile(Segmentation(spark, data_dir).raw, SEGMENT_COLUMNS)
+    return cardinality_profile(Segmentation.of(spark, data_dir).raw, SEGMENT_COLUMNS)
 
 
 def segment_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 10 countries and top 30 directors kept by name."""
-    return Segmentation(spark, data_dir).vocabulary_table
+    return Segmentation.of(spark, data_dir).vocabulary_table
 
 
 def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -148,7 +162,7 @@ def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
     Countries and directors: the vocabulary in rank order, then Other;
     genres: in order of first appearance (smallest row_id).
     """
-    seg = Segmentation(spark, data_dir)
+    seg = Segmentation.of(spark, data_dir)
     vocab = (seg.vocabulary_table.select("column", F.col("value").alias("level"), "position"))
     others = spark.createDataFrame([(c, OTHER, len(seg.vocabularies[c]) + 1) for c in VOCAB_SIZES],
                                    "column string, level string, position int")
@@ -164,7 +178,7 @@ def indicator_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per (segment row, category): its level and 1-based indicator index."""
-    seg = Segmentation(spark, data_dir)
+    seg = Segmentation.of(spark, data_dir)
     rows = seg.lumped
     offsets: dict[str, int] = {}
     entries = []
@@ -189,19 +203,19 @@ def segment_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each segment row with its cluster (1..10) and decoded categories."""
-    return Segmentation(spark, data_dir).segments
+    return Segmentation.of(spark, data_dir).segments
 
 
 def kmeans_start_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost reached by each k-means start and which one is kept."""
-    fitted = Segmentation(spark, data_dir).fitted
+    fitted = Segmentation.of(spark, data_dir).fitted
     rows = [(i + 1, c, i == fitted.chosen) for i, c in enumerate(fitted.costs)]
     return spark.createDataFrame(rows, "start int, cost double, chosen boolean")
 
 
 def segment_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows per cluster."""
-    return (Segmentation(spark, data_dir).segments.groupBy("cluster")
+    return (Segmentation.of(spark, data_dir).segments.groupBy("cluster")
             .agg(F.count(F.lit(1)).alias("size")))
 
 
@@ -220,7 +234,7 @@ def segment_join_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Many-to-many: m equal rows on both sides give m x m rows.
     """
-    seg = Segmentation(spark, data_dir)
+    seg = Segmentation.of(spark, data_dir)
     right = _right_side(seg).select(F.col("row_id").alias("segment_row_id"),
                                     *[F.col(r).alias(f"_r_{l}") for l, r in _JOIN_KEYS], "cluster")
     cond = [F.col(l) == F.col(f"_r_{l}") for l, _ in _JOIN_KEYS]
@@ -231,7 +245,7 @@ def segment_join_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_join_back_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each unlumped director credit with its cluster, without the fan-out."""
-    seg = Segmentation(spark, data_dir)
+    seg = Segmentation.of(spark, data_dir)
     right = (_right_side(seg).select(*[F.col(r).alias(f"_r_{l}") for l, r in _JOIN_KEYS], "cluster")
              .distinct())
     cond = [F.col(l) == F.col(f"_r_{l}") for l, _ in _JOIN_KEYS]
@@ -241,7 +255,7 @@ def segment_join_back_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters ranked by the mean rating of their rows."""
-    means = (Segmentation(spark, data_dir).segments.groupBy("cluster")
+    means = (Segmentation.of(spark, data_dir).segments.groupBy("cluster")
              .agg(exact_mean("rating").alias("mean_rating")))
     w = Window.orderBy(F.desc("mean_rating"), F.asc("cluster"))
     return means.withColumn("position", F.row_number().over(w))
@@ -250,7 +264,7 @@ def segment_mean_rating(spark: SparkSession, data_dir: str) -> DataFrame:
 def segment_country_mix(spark: SparkSession, data_dir: str,
                         clusters: tuple[int, ...] = (1, 4, 5)) -> DataFrame:
     """Country shares within the given clusters, Other countries left out."""
-    s = Segmentation(spark, data_dir).segments
+    s = Segmentation.of(spark, data_dir).segments
     kept = s.filter(F.col("cluster").isin(list(clusters)) & (F.col("original_country") != OTHER))
     mix = share_of_group(kept.withColumnRenamed("original_country", "country"), "cluster", "country")
     return mix.select("cluster", "country", "n", "share")
