@@ -8,6 +8,8 @@ that order.  The cutoff is found without a global sort: rows are counted per
 below the boundary are taken, and only the boundary bucket is refined, by the
 next 16 bits, until it is small enough to rank directly.  Each refinement
 is a filter plus a small aggregate; the final sample is a plain filter.
+The hashed input is written to the checkpoint folder once, so these passes
+read it back instead of recomputing it (and its shuffles).
 """
 
 from __future__ import annotations
@@ -107,8 +109,8 @@ def exact_sample(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]
     ``keys`` must identify rows (the default is the file position).
     """
     keys = list(keys)
-    hashed = df.withColumn("_h", order_hash(keys, seed, salt))
-    n = df.count()
+    hashed = df.withColumn("_h", order_hash(keys, seed, salt)).checkpoint(eager=True)
+    n = hashed.count()
     cut = find_cutoff(hashed, keys, sample_size(n, fraction, rounding))
     return hashed.filter(within_cutoff(cut, keys)).drop("_h")
 
@@ -123,7 +125,7 @@ def exact_split(df: DataFrame, fraction: float, seed: int, keys: Sequence[str] =
     the first part with all their rows.
     """
     keys = list(keys)
-    hashed = df.withColumn("_h", order_hash(keys, seed, salt))
+    hashed = df.withColumn("_h", order_hash(keys, seed, salt)).checkpoint(eager=True)
     units = hashed.select("_h", *keys).distinct() if _maybe_repeated(keys) else hashed
     n = units.count()
     cut = find_cutoff(units, keys, sample_size(n, fraction, rounding))
@@ -139,7 +141,7 @@ def exact_folds(df: DataFrame, k: int, seed: int, keys: Sequence[str] = ("row_id
     in hash order; the k - 1 boundaries are found like a sample cutoff.
     """
     keys = list(keys)
-    hashed = df.withColumn("_h", order_hash(keys, seed, salt))
+    hashed = df.withColumn("_h", order_hash(keys, seed, salt)).checkpoint(eager=True)
     n = hashed.count()
     fold = F.lit(0)
     for j in range(1, k):
