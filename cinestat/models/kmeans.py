@@ -32,7 +32,7 @@ class KMeansStarts:
 
 def kmeans_restarts(points: DataFrame, k: int, starts: int = 10, seed: int = 123,
                     features: str = "features", weight: str | None = "n",
-                    max_iter: int = 200, parallel: int = 4) -> KMeansStarts:
+                    max_iter: int = 200, parallel: int = 10) -> KMeansStarts:
     """Fit k-means ``starts`` times with seeds seed, seed + 1, ...; keep the best.
 
     ``points`` should be the distinct points (with ``weight`` their row
