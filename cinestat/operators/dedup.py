@@ -32,13 +32,16 @@ def keep_first(df: DataFrame, keys: str | Sequence[str],
                order_col: str = "row_id") -> DataFrame:
     """One row per key value: the whole row with the smallest ``order_col``.
 
-    A null key is one group.  ``order_col`` must be unique in ``df`` (a file
-    position is).  The smallest ``order_col`` per key is a hash aggregate
-    over two columns, combined on the map side, so a hot key costs one row
-    per map task; the rows themselves are then kept with a semi join on
-    ``order_col``, which Spark broadcasts only when the table of first rows
-    is measured small and otherwise plans as a sort-merge join.
+    A null key is one group.  ``order_col`` must be unique within a key for
+    the result to be a single, well defined row.  Implemented as ``min``
+    over a struct that leads with the order column: one aggregation whose
+    partial step runs before the shuffle, so a hot key costs one row per
+    map task, and the deduplicated input is computed once (a self semi join
+    would compute it twice and shuffle it again).
     """
     keys = [keys] if isinstance(keys, str) else list(keys)
-    firsts = df.groupBy(*keys).agg(F.min(order_col).alias(order_col)).select(order_col)
-    return df.join(firsts, order_col, "left_semi").select(*df.columns)
+    rest = [c for c in df.columns if c not in keys and c != order_col]
+    first = F.min(F.struct(order_col, *rest)).alias("_first")
+    out = df.groupBy(*keys).agg(first)
+    return out.select(*[F.col(c) if c in keys else F.col(f"_first.{c}").alias(c)
+                        for c in df.columns])
