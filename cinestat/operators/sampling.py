@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestat.functions import hash_unit
+from cinestat.session import checkpoint
 
 _PREFIX_HEX = 4          # hex digits per refinement level (65,536 buckets)
 _DIRECT_LIMIT = 200_000  # boundary bucket size below which rows are ranked
@@ -109,7 +110,7 @@ def exact_sample(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]
     ``keys`` must identify rows (the default is the file position).
     """
     keys = list(keys)
-    hashed = df.withColumn("_h", order_hash(keys, seed, salt)).checkpoint(eager=True)
+    hashed = checkpoint(df.withColumn("_h", order_hash(keys, seed, salt)))
     n = hashed.count()
     cut = find_cutoff(hashed, keys, sample_size(n, fraction, rounding))
     return hashed.filter(within_cutoff(cut, keys)).drop("_h")
@@ -125,7 +126,7 @@ def exact_split(df: DataFrame, fraction: float, seed: int, keys: Sequence[str] =
     the first part with all their rows.
     """
     keys = list(keys)
-    hashed = df.withColumn("_h", order_hash(keys, seed, salt)).checkpoint(eager=True)
+    hashed = checkpoint(df.withColumn("_h", order_hash(keys, seed, salt)))
     units = hashed.select("_h", *keys).distinct() if _maybe_repeated(keys) else hashed
     n = units.count()
     cut = find_cutoff(units, keys, sample_size(n, fraction, rounding))
@@ -141,7 +142,7 @@ def exact_folds(df: DataFrame, k: int, seed: int, keys: Sequence[str] = ("row_id
     in hash order; the k - 1 boundaries are found like a sample cutoff.
     """
     keys = list(keys)
-    hashed = df.withColumn("_h", order_hash(keys, seed, salt)).checkpoint(eager=True)
+    hashed = checkpoint(df.withColumn("_h", order_hash(keys, seed, salt)))
     n = hashed.count()
     fold = F.lit(0)
     for j in range(1, k):

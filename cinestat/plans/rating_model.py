@@ -30,7 +30,7 @@ from cinestat.models.tuning import (
 from cinestat.operators.encoding import lump, top_levels_long
 from cinestat.operators.sampling import exact_folds, exact_split
 from cinestat.plans.catalogue import Catalogue
-from cinestat.session import run_path
+from cinestat.session import checkpoint, run_path
 
 LUMPED_COLUMNS = ["genre", "company", "country"]
 REQUIRED_COLUMNS = ["rating", "country", "genre", "language", "person", "company", "role", "year"]
@@ -175,7 +175,7 @@ def tree_kfold_tuning(spark: SparkSession, data_dir: str, folds: int = 5) -> Dat
     """5-fold cross-validation of the tree over cp 0.01, 0.05 and 0.1."""
     inputs = RatingModelInputs(spark, data_dir)
     train = exact_folds(inputs.train.select("row_id", *FEATURES, "rating"), folds, inputs.seed)
-    result = kfold_tuning(spark, train.checkpoint(eager=True), inputs.spec, "rating",
+    result = kfold_tuning(spark, checkpoint(train), inputs.spec, "rating",
                           KFOLD_GRID, TreeRules(), k=folds)
     return spark.createDataFrame(result.rows, "cp double, rmse double, mae double, selected boolean")
 

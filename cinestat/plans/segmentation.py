@@ -27,6 +27,7 @@ from cinestat.operators.encoding import indicator_label, lump, top_levels_long
 from cinestat.operators.profile import cardinality_profile
 from cinestat.operators.trends import share_of_group
 from cinestat.plans.catalogue import Catalogue
+from cinestat.session import checkpoint
 
 SEGMENT_COLUMNS = ["country", "genre", "director_name", "rating", "year"]
 CATEGORIES = ["country", "genre", "director_name"]
@@ -105,7 +106,7 @@ class Segmentation:
         model = Pipeline(stages=stages).fit(pts)
         self.levels = {c: list(m.labels) for c, m in zip(CATEGORIES, model.stages[:3])}
         encoded = model.transform(pts).select(*CATEGORIES, "n", "first_row", "features")
-        return encoded.orderBy(*CATEGORIES).checkpoint(eager=True)
+        return checkpoint(encoded.orderBy(*CATEGORIES))
 
     @cached_property
     def fitted(self) -> KMeansStarts:
@@ -131,8 +132,8 @@ class Segmentation:
             decoded.append(F.element_at(F.array(*[F.lit(x) for x in labels]), pos)
                            .alias(f"original_{'director' if c == 'director_name' else c}"))
             start += len(labels)
-        return (pred.join(order, "prediction")
-                .select(*CATEGORIES, "cluster", *decoded).checkpoint(eager=True))
+        return checkpoint(pred.join(order, "prediction")
+                          .select(*CATEGORIES, "cluster", *decoded))
 
     @cached_property
     def segments(self) -> DataFrame:

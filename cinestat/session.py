@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _LOCAL_FALLBACK: dict[str, str] = {}
 
@@ -66,6 +66,16 @@ def work_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared checkpoint folder now and cut its lineage.
+
+    The folder is resolved with :func:`work_root` first, so this also works
+    in a session that was started without one (local mode only).
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder path for one output of one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
