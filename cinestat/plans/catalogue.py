@@ -2,6 +2,12 @@
 
 ``dedup`` is the credits table with exact repeats removed (first in file
 order kept); ``titles`` is one row per title, its first deduplicated credit.
+
+Deduplication keeps the smallest ``row_id`` of every group of equal rows,
+so a title's first deduplicated credit is simply its first raw credit, and
+the same holds after any row filter (equal rows pass or fail together).
+Title-grain views are therefore taken from the raw credits directly, which
+saves the full deduplication shuffle.
 Both are lazy plans; :meth:`Catalogue.materialize` writes them to the shared
 work folder once so that a batch of analyses reuses them instead of
 recomputing the shuffles.
@@ -52,7 +58,7 @@ class Catalogue:
     @property
     def titles(self) -> DataFrame:
         if self._titles is None:
-            self._titles = keep_first(self.dedup, "title")
+            self._titles = keep_first(self.credits, "title")
         return self._titles
 
     def materialize(self) -> "Catalogue":

@@ -3,7 +3,8 @@
 Every function takes a session and the data folder and returns a DataFrame.
 "Dedup" is the credits with exact repeats removed (first in file order
 kept, a NaN rating read as null); "title grain" is one row per title, its
-first deduplicated credit.  Credit-grain questions count a film once per
+first deduplicated credit, which is taken from the raw credits directly
+(see :mod:`cinestat.plans.catalogue`).  Credit-grain questions count a film once per
 credit; title-grain questions once per title.  Means of ratings are exact
 (ratings are tenths), so ties are decided on exact values.
 """
@@ -151,16 +152,16 @@ def recent_top_genres(spark: SparkSession, data_dir: str, after: int = 2017) ->
 
 def top_genres_by_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k genres with most titles (genre filtered before title grain)."""
-    d = Catalogue.of(spark, data_dir).dedup.filter(F.col("genre").isNotNull())
-    films = keep_first(d, "title").groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+    c = Catalogue.of(spark, data_dir).credits.filter(F.col("genre").isNotNull())
+    films = keep_first(c, "title").groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
     return films.orderBy(F.desc("films"), F.asc("genre")).limit(k)
 
 
 def low_rated_titles(spark: SparkSession, data_dir: str, genre: str = "Crime",
                      year: int = 2020, below: float = 5.65) -> DataFrame:
     """Titles of one genre and year rated below a threshold, lowest first."""
-    d = Catalogue.of(spark, data_dir).dedup
-    sel = d.filter((F.col("genre") == genre) & (F.col("year") == year)
+    c = Catalogue.of(spark, data_dir).credits
+    sel = c.filter((F.col("genre") == genre) & (F.col("year") == year)
                    & (F.col("rating") < below))
     first = keep_first(sel, "title")
     return first.orderBy("rating", "row_id").select("title", "rating")
@@ -200,8 +201,8 @@ def top_directors(spark: SparkSession, data_dir: str, k: int = 5,
 def top_directors_per_credit(spark: SparkSession, data_dir: str, k: int = 5,
                              min_films: int = 20) -> DataFrame:
     """Best-rated directors with > min_films titles, every directed title counted."""
-    d = Catalogue.of(spark, data_dir).dedup
-    rows = d.filter((F.col("role") == "director") & F.col("rating").isNotNull())
+    c = Catalogue.of(spark, data_dir).credits
+    rows = c.filter((F.col("role") == "director") & F.col("rating").isNotNull())
     return _top_directors(keep_first(rows, ["title", "person"]), k, min_films)
 
 
@@ -209,8 +210,8 @@ def top_directors_per_credit(spark: SparkSession, data_dir: str, k: int = 5,
 
 def genre_trend(spark: SparkSession, data_dir: str, since: int = 2014) -> DataFrame:
     """Yearly mean rating of the prominent genres after ``since``, title grain."""
-    d = Catalogue.of(spark, data_dir).dedup
-    sel = d.filter(F.col("rating").isNotNull() & F.col("genre").isin(PROMINENT_GENRES))
+    c = Catalogue.of(spark, data_dir).credits
+    sel = c.filter(F.col("rating").isNotNull() & F.col("genre").isin(PROMINENT_GENRES))
     first = keep_first(sel, "title").filter(F.col("year") > since)
     return first.groupBy("year", "genre").agg(exact_mean("rating").alias("avg_score"))
 
@@ -218,8 +219,8 @@ def genre_trend(spark: SparkSession, data_dir: str, since: int = 2014) -> DataFr
 def genre_yoy_change(spark: SparkSession, data_dir: str, genre: str = "Crime",
                      first_year: int = 2015, last_year: int = 2020) -> DataFrame:
     """Year-over-year percent change of one genre's mean rating."""
-    d = Catalogue.of(spark, data_dir).dedup
-    sel = d.filter((F.col("genre") == genre) & (F.col("year") >= first_year)
+    c = Catalogue.of(spark, data_dir).credits
+    sel = c.filter((F.col("genre") == genre) & (F.col("year") >= first_year)
                    & (F.col("year") <= last_year))
     means = (keep_first(sel, "title").groupBy("year")
              .agg(exact_mean("rating").alias("mean_score")))
@@ -229,8 +230,8 @@ def genre_yoy_change(spark: SparkSession, data_dir: str, genre: str = "Crime",
 
 def genre_yoy_change_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year percent change of the mean rating, every genre."""
-    d = Catalogue.of(spark, data_dir).dedup
-    sel = d.filter(F.col("genre").isNotNull() & F.col("year").isNotNull())
+    c = Catalogue.of(spark, data_dir).credits
+    sel = c.filter(F.col("genre").isNotNull() & F.col("year").isNotNull())
     means = (keep_first(sel, "title").groupBy("genre", "year")
              .agg(exact_mean("rating").alias("mean_score")))
     return percent_change(means, "mean_score", "year", partition_by=["genre"]).select(

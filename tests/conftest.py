@@ -12,6 +12,7 @@ def data_root() -> str:
 
 
 def data_dir(scale: str) -> str:
+    """A table folder: sf0.001, sf0.01, sf0.1, or odd (nulls, repeats, repeated keys)."""
     return os.path.join(data_root(), scale)
 
 
