@@ -29,3 +29,29 @@ def test_segments_decode_back_to_the_lumped_values(spark):
                         "or original_director != director_name")
     assert bad.count() == 0
     assert seg.segments.count() == seg.lumped.count()
+
+
+def test_country_mix_and_join_back_laws(spark):
+    from pyspark.sql import functions as F
+
+    from cinestat.plans import segmentation as sg
+
+    folder = data_dir("sf0.01")
+    seg = Segmentation(spark, folder).activate()
+    try:
+        mix = sg.segment_country_mix(spark, folder).collect()
+        segments = sg.segments(spark, folder)
+        for c in {r.cluster for r in mix}:
+            rows = [r for r in mix if r.cluster == c]
+            assert abs(sum(r.share for r in rows) - 1.0) < 1e-9
+            kept = segments.filter((F.col("cluster") == c) & (F.col("original_country") != "Other"))
+            assert sum(r.n for r in rows) == kept.count()
+        assert {r.country for r in mix} <= set(seg.vocabularies["country"])
+        fanned = sg.segment_join_back(spark, folder)
+        single = sg.segment_join_back_distinct(spark, folder)
+        assert single.count() == single.select("row_id").distinct().count()
+        left = fanned.select("row_id", "country", "genre", "director_name", "rating", "year",
+                             "cluster").distinct()
+        assert left.exceptAll(single).count() == 0 and single.exceptAll(left).count() == 0
+    finally:
+        seg.release()
