@@ -28,3 +28,19 @@ def test_title_split_keeps_titles_together(spark):
                     .select(F.struct("title")).distinct().count())
     assert train_titles == math.floor(titles * 0.7)
     assert split.count() == inputs.rows.count()
+
+
+def test_prediction_laws(spark):
+    from cinestat.plans import rating_model
+
+    folder = data_dir("sf0.001")
+    preds = rating_model.rating_predictions(spark, folder, resamples=5)
+    rows = rating_model.rating_model_table(spark, folder)
+    joined = preds.join(rows.select("row_id", "country", "genre", "company", "year"), "row_id")
+    per_tuple = joined.groupBy("country", "genre", "company", "year").agg(
+        F.count_distinct("prediction").alias("k"))
+    assert per_tuple.filter(F.col("k") > 1).count() == 0
+    train = preds.filter(F.col("split") == "train")
+    lo, hi = train.agg(F.min("rating"), F.max("rating")).first()
+    assert preds.filter((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
+    assert preds.count() == rows.count()
