@@ -44,3 +44,14 @@ def test_prediction_laws(spark):
     lo, hi = train.agg(F.min("rating"), F.max("rating")).first()
     assert preds.filter((F.col("prediction") < lo) | (F.col("prediction") > hi)).count() == 0
     assert preds.count() == rows.count()
+
+
+def test_kfold_tuning_rows(spark):
+    from cinestat.plans import rating_model
+
+    rows = rating_model.tree_kfold_tuning(spark, data_dir("sf0.001")).collect()
+    assert sorted(r.cp for r in rows) == [0.01, 0.05, 0.1]
+    assert sum(r.selected for r in rows) == 1
+    best = min(rows, key=lambda r: (r.rmse, -r.cp))
+    assert best.selected
+    assert all(r.mae <= r.rmse + 1e-12 for r in rows)
