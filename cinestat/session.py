@@ -76,6 +76,17 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as a parquet table in the shared folder and read it back.
+
+    Like a checkpoint this cuts the lineage, but later steps read only the
+    columns they need.
+    """
+    path = run_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_path(spark: SparkSession, name: str) -> str:
     """A fresh, never reused folder path for one output of one run."""
     return f"{work_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
