@@ -136,8 +136,8 @@ def repeated_phrases(found: DataFrame) -> DataFrame:
     """Phrases whose trigger occurs more than once, with what else is there.
 
     Adds ``rank`` (1 for the first occurrence of equal phrases in document
-    order), ``copies`` (rows of equal phrases) and ``shared`` (the trigger also
-    has different phrases).  Everything else in a corpus is unique text and
+    order), ``copies`` (rows of equal phrases), ``under_trigger`` (rows of its
+    trigger) and ``shared`` (the trigger also has different phrases).  Everything else in a corpus is unique text and
     ends here.
     """
     same_trigger = Window.partitionBy("trigger")
@@ -145,6 +145,7 @@ def repeated_phrases(found: DataFrame) -> DataFrame:
     return (
         found.withColumn("rank", F.rank().over(same.orderBy("doc_id", "start")))
         .withColumn("copies", F.count(F.lit(1)).over(same))
+        .withColumn("under_trigger", F.count(F.lit(1)).over(same_trigger))
         .withColumn("shared", F.min("content").over(same_trigger) != F.max("content").over(same_trigger))
         .filter("shared or copies > 1 or more is not null")
     )
