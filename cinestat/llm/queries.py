@@ -2,9 +2,16 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cinestat.llm.bpe import decode, encode
+from cinestat.llm.neighbours import nearest_neighbours
+from cinestat.llm.repeated_bytes import remove_repeated_bytes
 from cinestat.llm.repeated_passages import remove_repeated_passages
+from cinestat.llm.simhash import near_duplicates
 from cinestat.session import table_path
 
 
@@ -12,7 +19,37 @@ def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(table_path(sf_dir, table))
 
 
+def rank_file() -> str:
+    """The byte-level vocabulary of 50,256 tokens in the folder TOKENIZER_DIR."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's token count, and digests of its token ids and of the bytes they decode to."""
+    encoded = encode(_read(spark, sf_dir, "documents"), rank_file())
+    return decode(encoded, rank_file()).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without passages of 20 words that occur earlier."""
     return remove_repeated_passages(_read(spark, sf_dir, "documents")).select(
         "doc_id", "n_words", "n_removed", "kept_sha256")
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    embeddings = _read(spark, sf_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.filter("vec_id % 20 = 0"))
+
+
+def long_string_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of each document without strings of 400 bytes that occur more than once."""
+    return remove_repeated_bytes(_read(spark, sf_dir, "documents")).drop("text")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's fingerprint and near-duplicate group."""
+    return near_duplicates(_read(spark, sf_dir, "documents")).select("doc_id", "fingerprint", "component_id")
