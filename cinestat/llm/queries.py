@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm.bpe import decode, encode
+from cinestat.llm.mixing import mix_sources
 from cinestat.llm.neighbours import nearest_neighbours
+from cinestat.llm.quality_rules import apply_quality_rules
 from cinestat.llm.repeated_bytes import remove_repeated_bytes
 from cinestat.llm.repeated_passages import remove_repeated_passages
+from cinestat.llm.resharding import reshard, write_shards
 from cinestat.llm.simhash import near_duplicates
-from cinestat.session import table_path
+from cinestat.session import run_path, table_path
 
 
 def _read(spark: SparkSession, sf_dir: str, table: str) -> DataFrame:
@@ -53,3 +56,24 @@ def long_string_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's fingerprint and near-duplicate group."""
     return near_duplicates(_read(spark, sf_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many words of every document a weighted mix of all sources takes."""
+    return mix_sources(_read(spark, sf_dir, "documents")).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's place in eight shards of nearly equal bytes, read from the shard files."""
+    old = write_shards(_read(spark, sf_dir, "documents"), 8, run_path(spark, "shards"))
+    text = F.coalesce("doc.text", F.lit(""))
+    return reshard(old, [1] * 8, run_path(spark, "shards")).select(
+        "doc.doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
+        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's statistics, and whether fixed and learned quality rules keep it."""
+    verdicts = apply_quality_rules(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
+    return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                           "base_failed", "kept")
