@@ -75,10 +75,10 @@ class Words:
     bounds: np.ndarray
 
 
-def words_of(texts: Texts) -> Words:
-    """Maximal runs of bytes that are not white space, never across two texts."""
+def words_of(texts: Texts, is_word: np.ndarray = _IS_WORD) -> Words:
+    """Maximal runs of bytes that ``is_word`` marks (all but white space), never across two texts."""
     inside = np.zeros(len(texts.data) + 1, dtype=bool)
-    inside[:-1] = _IS_WORD[texts.data]
+    inside[:-1] = is_word[texts.data]
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     cuts = texts.bounds[:-1]

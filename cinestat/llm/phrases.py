@@ -22,6 +22,7 @@ import pyarrow as pa
 import pyarrow.compute
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cinestat.llm.packed import (
     Stretches,
@@ -64,10 +65,14 @@ def row_key(doc_id: Column, text: Column) -> Column:
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """The three columns that the comparison of texts needs."""
+    """The columns that the comparison of texts needs, and all columns of a row as ``doc``.
+
+    Spark drops ``doc`` from every step that does not ask for it.
+    """
     text = docs["text"].cast("string")
     doc_id = docs["doc_id"].cast("long")
-    return docs.select(doc_id.alias("doc_id"), row_key(doc_id, text).alias("row_key"), text.alias("text"))
+    return docs.select(doc_id.alias("doc_id"), row_key(doc_id, text).alias("row_key"), text.alias("text"),
+                       F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != "text"]).alias("doc"))
 
 
 def _rows(part: pa.RecordBatch, owner: np.ndarray, trigger: np.ndarray, content: np.ndarray,
@@ -129,7 +134,7 @@ def phrases(keyed: DataFrame, cut: Cut) -> DataFrame:
                 if found is not None:
                     yield found
 
-    return keyed.mapInArrow(cut_batches, _PHRASE_TYPE)
+    return keyed.drop("doc").mapInArrow(cut_batches, _PHRASE_TYPE)
 
 
 def repeated_phrases(found: DataFrame) -> DataFrame:
@@ -174,7 +179,7 @@ def single_windows(chosen: DataFrame, keyed: DataFrame, cut: Cut) -> DataFrame:
                 content = Stretches(codes).hashes(at, at + cut.length).view(np.int64)
                 yield _rows(part, owner[item], trigger[item], content, position, np.ones(len(item), np.int64))
 
-    return keyed.join(lists, "row_key").mapInArrow(split, _PHRASE_TYPE)
+    return keyed.drop("doc").join(lists, "row_key").mapInArrow(split, _PHRASE_TYPE)
 
 
 def occurrences(found: DataFrame, whole: str, copies: str = "true") -> DataFrame:
@@ -194,6 +199,13 @@ def with_spans(keyed: DataFrame, spans: DataFrame) -> DataFrame:
         "row_key", "left")
 
 
+def result_type(keyed: DataFrame, counts: str) -> StructType:
+    """``doc_id``, ``text`` and the named counts, a hash of what was kept, and ``doc``."""
+    types = [StructField(c, LongType()) for c in counts.split()]
+    return StructType([StructField("doc_id", LongType()), StructField("text", StringType()), *types,
+                       StructField("kept_sha256", StringType()), keyed.schema["doc"]])
+
+
 def covered(spans: pa.ListArray, bounds: np.ndarray, length: int) -> np.ndarray:
     """Which items lie in a window of some span; ``bounds`` tells where each text's items begin."""
     change = np.zeros(int(bounds[-1]) + 1, np.int64)

@@ -4,17 +4,19 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm.bpe import decode, encode
 from cinestat.llm.mixing import mix_sources
 from cinestat.llm.neighbours import nearest_neighbours
+from cinestat.llm.passage_quality import quality_scores
 from cinestat.llm.quality_rules import apply_quality_rules
 from cinestat.llm.repeated_bytes import remove_repeated_bytes
 from cinestat.llm.repeated_passages import remove_repeated_passages
 from cinestat.llm.resharding import reshard, write_shards
 from cinestat.llm.simhash import near_duplicates
+from cinestat.llm.toxicity import toxicity_scores
 from cinestat.session import run_path, table_path
 
 
@@ -50,7 +52,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def long_string_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without strings of 400 bytes that occur more than once."""
-    return remove_repeated_bytes(_read(spark, sf_dir, "documents")).drop("text")
+    return remove_repeated_bytes(_read(spark, sf_dir, "documents")).drop("text", "doc")
 
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -77,3 +79,27 @@ def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     verdicts = apply_quality_rules(_read(spark, sf_dir, "documents"), _read(spark, sf_dir, "labels"))
     return verdicts.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                            "base_failed", "kept")
+
+
+def _remainder(parts: int) -> Column:
+    """Deals documents into ``parts`` folds by their id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts
+
+
+def _scored(scores: DataFrame, held_out: Column) -> DataFrame:
+    return scores.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def toxic_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's toxicity; a third of the labels is held out for checks."""
+    held_out = _remainder(3) == 1
+    labels = _read(spark, sf_dir, "labels").filter(~held_out)
+    return _scored(toxicity_scores(_read(spark, sf_dir, "documents"), labels), held_out)
+
+
+def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's quality; a quarter of the labels is held out for checks."""
+    held_out = _remainder(4) == 2
+    labels = _read(spark, sf_dir, "labels").filter(~held_out)
+    return _scored(quality_scores(_read(spark, sf_dir, "documents"), labels), held_out)

@@ -27,6 +27,7 @@ from cinestat.llm.phrases import (
     occurrences,
     phrases,
     repeated_phrases,
+    result_type,
     single_windows,
     with_row_key,
     with_spans,
@@ -112,7 +113,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, trigger_bytes:
     character at a cut is left out), ``n_bytes``, ``n_removed``, ``n_spans``
     (maximal removed runs) and ``kept_sha256`` (of the exact bytes left).  A
     null text counts as empty.  Repeated rows are copies like any other, so
-    all of them lose their long strings.  Other columns are not returned.
+    all of them lose their long strings.  ``doc`` holds the other columns of the row.
     """
     if min_bytes < 8:
         raise ValueError("min_bytes must be 8 or more")
@@ -148,8 +149,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, trigger_bytes:
                     [part.column("doc_id"), pa.array([x.decode("utf-8", "ignore") for x in left]),
                      pa.array(np.diff(texts.bounds)), pa.array(np.diff(removed[texts.bounds])),
                      pa.array(np.diff(heads[texts.bounds])),
-                     pa.array([hashlib.sha256(x).hexdigest() for x in left])],
-                    names=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
+                     pa.array([hashlib.sha256(x).hexdigest() for x in left]), part.column("doc")],
+                    names=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256", "doc"])
 
     return with_spans(keyed, spans).mapInArrow(
-        apply, "doc_id long, text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
+        apply, result_type(keyed, "n_bytes n_removed n_spans"))

@@ -21,6 +21,7 @@ from cinestat.llm.phrases import (
     occurrences,
     phrases,
     repeated_phrases,
+    result_type,
     single_windows,
     with_row_key,
     with_spans,
@@ -40,7 +41,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
     by one space), ``n_words``, ``n_removed`` and ``kept_sha256``.  A null or
     empty text has no words.  A null id counts as larger than any other.
     Rows that share an id are compared like places of one document; full
-    copies of a row keep each other.  Other columns are not returned.
+    copies of a row keep each other.  ``doc`` holds the other columns of the row.
     """
     cut = Cut(words=True, length=min_words, gram=anchor_words)
     keyed = with_row_key(docs)
@@ -63,8 +64,8 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
                 yield pa.record_batch(
                     [part.column("doc_id"), pa.array([x.decode() for x in kept]), pa.array(np.diff(words.bounds)),
                      pa.array(np.diff(before[words.bounds])),
-                     pa.array([hashlib.sha256(x).hexdigest() for x in kept])],
-                    names=["doc_id", "text", "n_words", "n_removed", "kept_sha256"])
+                     pa.array([hashlib.sha256(x).hexdigest() for x in kept]), part.column("doc")],
+                    names=["doc_id", "text", "n_words", "n_removed", "kept_sha256", "doc"])
 
     return with_spans(keyed, spans).mapInArrow(
-        apply, "doc_id long, text string, n_words long, n_removed long, kept_sha256 string")
+        apply, result_type(keyed, "n_words n_removed"))
