@@ -65,20 +65,21 @@ def hash_unit(*parts: ColumnOrName) -> Column:
     return F.pmod(h, F.lit(2 ** 53)).cast("double") / F.lit(_TWO_53)
 
 
-def poisson_count(u: Column, mean: float = 1.0, max_count: int = 12) -> Column:
+def poisson_count(u: Column, mean: float = 1.0) -> Column:
     """Inverse-CDF draw of a Poisson(mean) count from a uniform ``u``.
 
     Used for bootstrap resampling: each row gets an independent count, so a
-    resample is built in one pass without collecting or indexing rows.
+    resample is built in one pass without collecting or indexing rows.  The
+    table ends where what is left is below the resolution of ``u``.
     """
     cdf = 0.0
     term = math.exp(-mean)
-    expr = F.lit(max_count)
     bounds = []
-    for k in range(max_count):
+    while term > 1 / _TWO_53 or len(bounds) <= mean:
         cdf += term
-        bounds.append((k, cdf))
-        term *= mean / (k + 1)
+        bounds.append((len(bounds), cdf))
+        term *= mean / len(bounds)
+    expr = F.lit(len(bounds))
     for k, bound in reversed(bounds):
         expr = F.when(u < F.lit(bound), F.lit(k)).otherwise(expr)
     return expr.cast("int")

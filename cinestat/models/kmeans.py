@@ -47,7 +47,10 @@ def kmeans_restarts(points: DataFrame, k: int, starts: int = 10, seed: int = 123
                     predictionCol="prediction", initMode="k-means||")
         if weight:
             km = km.setWeightCol(weight)
-        return km.fit(points)
+        model = km.fit(points)
+        if model.summary.numIter >= max_iter:
+            raise RuntimeError(f"k-means start {i + 1} has not converged after {max_iter} iterations")
+        return model
 
     with ThreadPoolExecutor(max_workers=max(1, min(parallel, starts))) as pool:
         models = list(pool.map(fit, range(starts)))

@@ -23,8 +23,7 @@ def top_levels_long(df: DataFrame, columns: Sequence[str] | dict[str, int],
 
     ``columns`` is a list (with one ``n`` for all) or a mapping from column
     to its own n.  The columns are unpivoted to (column, value) and counted
-    together; the per-column top-n is a row_number that Spark limits before
-    the shuffle.
+    together; each task sends on at most the largest n of each column.
     """
     sizes = dict(columns) if isinstance(columns, dict) else {c: n for c in columns}
     entries = F.explode(F.array(*[F.struct(F.lit(c).alias("column"),
@@ -36,7 +35,9 @@ def top_levels_long(df: DataFrame, columns: Sequence[str] | dict[str, int],
     limit = F.lit(None)
     for c, k in sizes.items():
         limit = F.when(F.col("column") == c, F.lit(k)).otherwise(limit)
-    ranked = counts.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= limit)
+    # the plain number lets Spark cut each task's rows to the largest top-n before the shuffle
+    ranked = (counts.withColumn("position", F.row_number().over(w))
+              .filter((F.col("position") <= max(sizes.values())) & (F.col("position") <= limit)))
     return ranked.select("column", F.col("position").cast("int"), "value", "n")
 
 

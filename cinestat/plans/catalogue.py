@@ -61,6 +61,17 @@ class Catalogue:
             self._titles = keep_first(self.credits, "title")
         return self._titles
 
+    def titles_with(self, *columns: str) -> DataFrame:
+        """:attr:`titles` with only ``row_id``, ``title`` and the given columns.
+
+        The others are left out before rows are reduced to one per title, so
+        they are neither read nor shuffled.
+        """
+        names = ["row_id", "title", *columns]
+        if self._titles is not None:
+            return self._titles.select(*names)
+        return keep_first(self.credits.select(*names), "title")
+
     def materialize(self) -> "Catalogue":
         """Write ``dedup`` and ``titles`` to the work folder and read them back.
 

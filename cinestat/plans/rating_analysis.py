@@ -90,6 +90,13 @@ def approx_rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary_stats(Catalogue.of(spark, data_dir).dedup, "rating", exact_median=False)
 
 
+def genre_rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ratings of each genre in bins of a tenth, credit grain; the data behind the density curves."""
+    rated = Catalogue.of(spark, data_dir).dedup.filter(F.col("rating").isNotNull())
+    return rated.groupBy("genre", F.round(F.col("rating") * 10).cast("int").alias("tenths")).agg(
+        F.count(F.lit(1)).alias("n"))
+
+
 # --- counts per year and decade --------------------------------------------
 
 def missing_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,14 +115,14 @@ def credits_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def titles_per_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles per decade label (``1990s``; ``NAs`` for a missing year)."""
-    t = Catalogue.of(spark, data_dir).titles
+    t = Catalogue.of(spark, data_dir).titles_with("year")
     return (t.groupBy(decade_label("year").alias("decade"))
             .agg(F.count(F.lit(1)).alias("titles")))
 
 
 def genre_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each genre's share of the titles of its decade."""
-    t = Catalogue.of(spark, data_dir).titles.filter(F.col("genre").isNotNull())
+    t = Catalogue.of(spark, data_dir).titles_with("year", "genre").filter(F.col("genre").isNotNull())
     t = t.withColumn("decade", decade_label("year"))
     return share_of_group(t, "decade", "genre", count="titles").select(
         "decade", "genre", "titles", "share")
@@ -138,12 +145,12 @@ def top_genres_per_year_from(titles: DataFrame) -> DataFrame:
 
 def top_genres_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-rated genres of each year, title grain, average ranks."""
-    return top_genres_per_year_from(Catalogue.of(spark, data_dir).titles)
+    return top_genres_per_year_from(Catalogue.of(spark, data_dir).titles_with("year", "genre", "rating"))
 
 
 def recent_top_genres(spark: SparkSession, data_dir: str, after: int = 2017) -> DataFrame:
     """Top genres of years after ``after``, genres ordered by mean score."""
-    top = top_genres_per_year_from(Catalogue.of(spark, data_dir).titles)
+    top = top_genres_per_year_from(Catalogue.of(spark, data_dir).titles_with("year", "genre", "rating"))
     recent = top.filter(F.col("year") > after)
     positions = order_levels(recent, "genre", "avg_score")
     return recent.join(positions, "genre").select(
@@ -153,7 +160,7 @@ def recent_top_genres(spark: SparkSession, data_dir: str, after: int = 2017) ->
 def top_genres_by_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The k genres with most titles (genre filtered before title grain)."""
     c = Catalogue.of(spark, data_dir).credits.filter(F.col("genre").isNotNull())
-    films = keep_first(c, "title").groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
+    films = keep_first(c.select("row_id", "title", "genre"), "title").groupBy("genre").agg(F.count(F.lit(1)).alias("films"))
     return films.orderBy(F.desc("films"), F.asc("genre")).limit(k)
 
 
@@ -163,14 +170,14 @@ def low_rated_titles(spark: SparkSession, data_dir: str, genre: str = "Crime",
     c = Catalogue.of(spark, data_dir).credits
     sel = c.filter((F.col("genre") == genre) & (F.col("year") == year)
                    & (F.col("rating") < below))
-    first = keep_first(sel, "title")
+    first = keep_first(sel.select("row_id", "title", "year", "genre", "rating"), "title")
     return first.orderBy("rating", "row_id").select("title", "rating")
 
 
 def top_companies_per_decade(spark: SparkSession, data_dir: str, k: int = 3,
                              min_films: int = 5) -> DataFrame:
     """Best-rated companies per decade among those with > min_films titles."""
-    t = Catalogue.of(spark, data_dir).titles.filter(F.col("rating").isNotNull())
+    t = Catalogue.of(spark, data_dir).titles_with("year", "rating", "company").filter(F.col("rating").isNotNull())
     t = t.withColumn("decade", decade_label("year"))
     stats = (t.groupBy("decade", "company")
              .agg(exact_mean("rating").alias("avg_rating"),
@@ -193,7 +200,7 @@ def _top_directors(rows: DataFrame, k: int, min_films: int) -> DataFrame:
 def top_directors(spark: SparkSession, data_dir: str, k: int = 5,
                   min_films: int = 20) -> DataFrame:
     """Best-rated directors with > min_films titles, via each title's first credit."""
-    t = Catalogue.of(spark, data_dir).titles
+    t = Catalogue.of(spark, data_dir).titles_with("person", "role", "rating")
     rows = t.filter((F.col("role") == "director") & F.col("rating").isNotNull())
     return _top_directors(rows, k, min_films)
 
@@ -203,7 +210,7 @@ def top_directors_per_credit(spark: SparkSession, data_dir: str, k: int = 5,
     """Best-rated directors with > min_films titles, every directed title counted."""
     c = Catalogue.of(spark, data_dir).credits
     rows = c.filter((F.col("role") == "director") & F.col("rating").isNotNull())
-    return _top_directors(keep_first(rows, ["title", "person"]), k, min_films)
+    return _top_directors(keep_first(rows.select("row_id", "title", "person", "rating"), ["title", "person"]), k, min_films)
 
 
 # --- trends ------------------------------------------------------------------
@@ -212,7 +219,7 @@ def genre_trend(spark: SparkSession, data_dir: str, since: int = 2014) -> DataFr
     """Yearly mean rating of the prominent genres after ``since``, title grain."""
     c = Catalogue.of(spark, data_dir).credits
     sel = c.filter(F.col("rating").isNotNull() & F.col("genre").isin(PROMINENT_GENRES))
-    first = keep_first(sel, "title").filter(F.col("year") > since)
+    first = keep_first(sel.select("row_id", "title", "year", "genre", "rating"), "title").filter(F.col("year") > since)
     return first.groupBy("year", "genre").agg(exact_mean("rating").alias("avg_score"))
 
 
@@ -222,7 +229,7 @@ def genre_yoy_change(spark: SparkSession, data_dir: str, genre: str = "Crime",
     c = Catalogue.of(spark, data_dir).credits
     sel = c.filter((F.col("genre") == genre) & (F.col("year") >= first_year)
                    & (F.col("year") <= last_year))
-    means = (keep_first(sel, "title").groupBy("year")
+    means = (keep_first(sel.select("row_id", "title", "year", "genre", "rating"), "title").groupBy("year")
              .agg(exact_mean("rating").alias("mean_score")))
     return percent_change(means, "mean_score", "year").select(
         "year", "mean_score", "score_last_year", "percent_change", "is_growth")
@@ -232,7 +239,7 @@ def genre_yoy_change_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Year-over-year percent change of the mean rating, every genre."""
     c = Catalogue.of(spark, data_dir).credits
     sel = c.filter(F.col("genre").isNotNull() & F.col("year").isNotNull())
-    means = (keep_first(sel, "title").groupBy("genre", "year")
+    means = (keep_first(sel.select("row_id", "title", "year", "genre", "rating"), "title").groupBy("genre", "year")
              .agg(exact_mean("rating").alias("mean_score")))
     return percent_change(means, "mean_score", "year", partition_by=["genre"]).select(
         "genre", "year", "mean_score", "score_last_year", "percent_change", "is_growth")
@@ -242,11 +249,11 @@ def genre_yoy_change_all(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_runtime_corr(spark: SparkSession, data_dir: str, genre: str = "Drama") -> DataFrame:
     """2 x 2 Pearson matrix of rating and runtime over one genre's titles."""
-    t = Catalogue.of(spark, data_dir).titles.filter(F.col("genre") == genre)
+    t = Catalogue.of(spark, data_dir).titles_with("genre", "rating", "runtime").filter(F.col("genre") == genre)
     return corr_matrix(t, ["rating", "runtime"])
 
 
 def numeric_corr_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """3 x 3 Pearson matrix of rating, runtime and year over all titles."""
-    return corr_matrix(Catalogue.of(spark, data_dir).titles, ["rating", "runtime", "year"])
+    return corr_matrix(Catalogue.of(spark, data_dir).titles_with("rating", "runtime", "year"), ["rating", "runtime", "year"])
 

@@ -216,12 +216,26 @@ def model_persist_reload(spark: SparkSession, data_dir: str, resamples: int = 25
 def tree_cp_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pruning sequence of the tree grown on all training rows."""
     inputs = RatingModelInputs(spark, data_dir)
-    nodes, table = fit_full_tree(spark, inputs.train, inputs.spec, "rating", TreeRules())
-    cands = candidate_cps(table)
-    return spark.createDataFrame([(float(c), c in cands) for c in table],
+    _, table = fit_full_tree(spark, inputs.train, inputs.spec, "rating", TreeRules(), floors=(0.0,))
+    candidates = len(candidate_cps(table))
+    return spark.createDataFrame([(float(c), i < candidates) for i, c in enumerate(table)],
                                  "cp double, candidate boolean")
 
 
+def rating_model_importance(spark: SparkSession, data_dir: str, resamples: int = 25) -> DataFrame:
+    """How much of the training error the splits on each predictor remove in the tuned tree."""
+    inputs = RatingModelInputs(spark, data_dir)
+    nodes = _fit(inputs, resamples).model.nodes
+    gains = dict.fromkeys(FEATURES, 0.0)
+    for node in nodes.values():
+        if node.is_split:
+            below = nodes[2 * node.id].sse + nodes[2 * node.id + 1].sse
+            gains[inputs.spec.names[node.feature]] += max(0.0, node.sse - below)
+    total = sum(gains.values())
+    return spark.createDataFrame([(p, g, g / total if total else None) for p, g in gains.items()],
+                                 "predictor string, gain double, share double")
+
+
 def rating_model_outputs(spark: SparkSession, data_dir: str,
                          resamples: int = 25) -> dict[str, DataFrame]:
     """Fit and save the tuned tree once; its report, tuning, predictions and

@@ -27,10 +27,12 @@ from cinestat.operators.encoding import indicator_label, lump, top_levels_long
 from cinestat.operators.profile import cardinality_profile
 from cinestat.operators.trends import share_of_group
 from cinestat.plans.catalogue import Catalogue
-from cinestat.session import checkpoint
+from cinestat.session import checkpoint, stored
 
 SEGMENT_COLUMNS = ["country", "genre", "director_name", "rating", "year"]
 CATEGORIES = ["country", "genre", "director_name"]
+MAX_BROADCAST_POINTS = 100_000
+"""Up to this many category triples are sent to every task instead of shuffling the rows to them."""
 VOCAB_SIZES = {"country": 10, "director_name": 30}
 LABEL_REPLACE = {"country": " ", "genre": "-", "director_name": " -'"}
 """Characters written as dots in each column's indicator labels."""
@@ -65,12 +67,15 @@ class Segmentation:
 
     @cached_property
     def raw(self) -> DataFrame:
-        """``row_id`` and the five segment columns, before lumping."""
+        """``row_id`` and the five segment columns, before lumping.
+
+        Stored once: vocabularies, points and segments all start from it.
+        """
         d = Catalogue.of(self.spark, self.data_dir).dedup
         rows = d.filter((F.col("year") >= self.since) & (F.col("role") == self.role))
         rows = rows.select("row_id", "country", "genre", F.col("person").alias("director_name"),
                            "rating", "year")
-        return rows.dropna(how="any", subset=SEGMENT_COLUMNS)
+        return stored(rows.dropna(how="any", subset=SEGMENT_COLUMNS), "segment-rows")
 
     @cached_property
     def vocabulary_table(self) -> DataFrame:
@@ -95,8 +100,8 @@ class Segmentation:
         """Distinct category triples with row count, smallest row_id and
         their one-hot ``features`` (indicators of every level, none dropped;
         levels of each column in code-point order)."""
-        pts = (self.lumped.groupBy(*CATEGORIES)
-               .agg(F.count(F.lit(1)).cast("double").alias("n"), F.min("row_id").alias("first_row")))
+        pts = stored(self.lumped.groupBy(*CATEGORIES).agg(
+            F.count(F.lit(1)).cast("double").alias("n"), F.min("row_id").alias("first_row")), "segment-points")
         stages = [StringIndexer(inputCol=c, outputCol=f"{c}_idx", stringOrderType="alphabetAsc")
                   for c in CATEGORIES]
         stages.append(OneHotEncoder(inputCols=[f"{c}_idx" for c in CATEGORIES],
@@ -137,7 +142,10 @@ class Segmentation:
 
     @cached_property
     def segments(self) -> DataFrame:
-        rows = self.lumped.join(self.point_clusters, CATEGORIES)
+        clusters = self.point_clusters
+        if clusters.count() <= MAX_BROADCAST_POINTS:
+            clusters = F.broadcast(clusters)
+        rows = self.lumped.join(clusters, CATEGORIES)
         return rows.select("row_id", "rating", "year", "cluster", "original_genre",
                            "original_country", "original_director")
 
@@ -226,6 +234,12 @@ def _right_side(seg: Segmentation) -> DataFrame:
                     & (F.col("original_director") != OTHER))
 
 
+def _left_side(seg: Segmentation) -> DataFrame:
+    """Only rows with a kept country and director can meet a clustered row that has no Other."""
+    v = seg.vocabularies
+    return seg.raw.filter(F.col("country").isin(v["country"]) & F.col("director_name").isin(v["director_name"]))
+
+
 _JOIN_KEYS = [("country", "original_country"), ("genre", "original_genre"),
               ("director_name", "original_director"), ("rating", "rating"), ("year", "year")]
 
@@ -239,7 +253,7 @@ def segment_join_back(spark: SparkSession, data_dir: str) -> DataFrame:
     right = _right_side(seg).select(F.col("row_id").alias("segment_row_id"),
                                     *[F.col(r).alias(f"_r_{l}") for l, r in _JOIN_KEYS], "cluster")
     cond = [F.col(l) == F.col(f"_r_{l}") for l, _ in _JOIN_KEYS]
-    joined = seg.raw.join(right, cond)
+    joined = _left_side(seg).join(right, cond)
     return joined.select("row_id", "segment_row_id", "country", "genre", "director_name",
                          "rating", "year", "cluster")
 
@@ -250,7 +264,7 @@ def segment_join_back_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     right = (_right_side(seg).select(*[F.col(r).alias(f"_r_{l}") for l, r in _JOIN_KEYS], "cluster")
              .distinct())
     cond = [F.col(l) == F.col(f"_r_{l}") for l, _ in _JOIN_KEYS]
-    return seg.raw.join(right, cond).select("row_id", "country", "genre", "director_name",
+    return _left_side(seg).join(right, cond).select("row_id", "country", "genre", "director_name",
                                             "rating", "year", "cluster")
 
 
@@ -269,3 +283,20 @@ def segment_country_mix(spark: SparkSession, data_dir: str,
     kept = s.filter(F.col("cluster").isin(list(clusters)) & (F.col("original_country") != OTHER))
     mix = share_of_group(kept.withColumnRenamed("original_country", "country"), "cluster", "country")
     return mix.select("cluster", "country", "n", "share")
+
+
+def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's size, mean rating and year, and its most frequent country, genre and director.
+
+    ``Other`` is never named; a cluster that has nothing else gets null.
+    """
+    rows = Segmentation.of(spark, data_dir).segments
+    profile = rows.groupBy("cluster").agg(
+        F.count(F.lit(1)).alias("size"), exact_mean("rating").alias("mean_rating"), F.avg("year").alias("mean_year"))
+    for name in ("country", "genre", "director"):
+        value = F.col(f"original_{name}")
+        counts = rows.filter(value != OTHER).groupBy("cluster", value.alias(name)).agg(F.count(F.lit(1)).alias("n"))
+        best = Window.partitionBy("cluster").orderBy(F.desc("n"), name)
+        top = counts.withColumn("place", F.row_number().over(best)).filter("place = 1").select("cluster", name)
+        profile = profile.join(top, "cluster", "left")
+    return profile
