@@ -25,6 +25,9 @@ PIECES = (rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_SPACE}\p{{L}}\p
 _CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
+_DECODED_IDS = 300_000
+
+
 def _gather(flat: np.ndarray, offsets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Concatenate ``flat[offsets[i]:offsets[i + 1]]`` over the items; also where each one begins."""
     sizes = offsets[items + 1] - offsets[items]
@@ -228,12 +231,17 @@ def decode(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     def decode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            column = batch.column(batch.schema.get_field_index("ids"))
-            counts = pa.compute.fill_null(pa.compute.list_value_length(column), 0).to_numpy()
-            data, ends = shared.value.decode(column.flatten().to_numpy(zero_copy_only=False).astype(np.int64))
-            cuts = ends[np.append(0, np.cumsum(counts))].astype(np.int64)
-            decoded = pa.LargeBinaryArray.from_buffers(
-                pa.large_binary(), len(cuts) - 1, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
-            yield pa.record_batch([*batch.columns, decoded.cast(pa.binary())], names=[*batch.schema.names, "decoded"])
+            counts = pa.compute.fill_null(pa.compute.list_value_length(batch.column("ids")), 0).to_numpy()
+            start, ends = 0, np.append(0, np.cumsum(counts))
+            while start < batch.num_rows:  # about a megabyte of text at a time
+                stop = max(start + 1, int(np.searchsorted(ends, ends[start] + _DECODED_IDS, side="right")) - 1)
+                part = batch.slice(start, stop - start)
+                ids = part.column("ids").flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+                data, at = shared.value.decode(ids)
+                cuts = at[ends[start:stop + 1] - ends[start]].astype(np.int64)
+                decoded = pa.LargeBinaryArray.from_buffers(
+                    pa.large_binary(), part.num_rows, [None, pa.py_buffer(cuts), pa.py_buffer(data)])
+                yield pa.record_batch([*part.columns, decoded.cast(pa.binary())], names=[*part.schema.names, "decoded"])
+                start = stop
 
     return encoded.mapInArrow(decode_batches, f"{schema},decoded:binary")

@@ -14,7 +14,7 @@ from cinestat.llm.passage_quality import quality_scores
 from cinestat.llm.quality_rules import apply_quality_rules
 from cinestat.llm.repeated_bytes import remove_repeated_bytes
 from cinestat.llm.repeated_passages import remove_repeated_passages
-from cinestat.llm.resharding import reshard, write_shards
+from cinestat.llm.resharding import reshard, with_slots, write_shards
 from cinestat.llm.simhash import near_duplicates
 from cinestat.llm.toxicity import toxicity_scores
 from cinestat.session import run_path, table_path
@@ -69,9 +69,10 @@ def balanced_shards(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's place in eight shards of nearly equal bytes, read from the shard files."""
     old = write_shards(_read(spark, sf_dir, "documents"), 8, run_path(spark, "shards"))
     text = F.coalesce("doc.text", F.lit(""))
-    return reshard(old, [1] * 8, run_path(spark, "shards")).select(
-        "doc.doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), F.lit("bytes").alias("law"),
-        "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    files = reshard(old, [1] * 8, run_path(spark, "shards")).select(
+        "doc.doc_id", "size", F.crc32(text.cast("binary")).alias("text_crc32"), "row_key", "shard", "old", "block", "first")
+    return with_slots(files).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
 
 
 def rule_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -124,8 +124,7 @@ def reshard(old: DataFrame, capacities: Sequence[float], path: str) -> DataFrame
     The plan handles blocks (at most 64 buckets times 64 splits a shard), not
     documents, and is small enough to be sent to every task.
 
-    Returns ``doc``, ``size``, ``row_key``, ``shard`` and ``slot``, the gapless
-    number of a document in its shard, from 0.
+    Returns ``doc``, ``size``, ``row_key``, ``shard``, and what ``with_slots`` needs.
     """
     blocks = old.groupBy("shard", "block").agg(F.sum("size").alias("size"), F.count(F.lit(1)).alias("docs"))
     known = sorted((r.shard, r.block, r["size"], r.docs) for r in blocks.collect())
@@ -146,7 +145,16 @@ def reshard(old: DataFrame, capacities: Sequence[float], path: str) -> DataFrame
     if senders:
         files = files.unionByName(_written(given.select(
             "doc", "size", "row_key", "block", F.col("d.shard").alias("old"), "p.shard"), path))
-    inside = F.row_number().over(Window.partitionBy("d.old", "d.block").orderBy("row_key")) - 1
     return files.alias("d").join(
         table.select("old", "old_block", "first").alias("p"), F.expr("d.old = p.old and d.block = p.old_block")).select(
-        "doc", "size", "row_key", "d.shard", (F.col("first") + inside).cast("long").alias("slot"))
+        "doc", "size", "row_key", "d.shard", "d.old", "block", "first")
+
+
+def with_slots(files: DataFrame) -> DataFrame:
+    """Number the documents of each shard from 0 without gaps, as ``slot``.
+
+    Each block has its first number from the plan, so no shard is sorted as a
+    whole.  Select the columns you need before: they are shuffled.
+    """
+    inside = F.row_number().over(Window.partitionBy("old", "block").orderBy("row_key")) - 1
+    return files.withColumn("slot", (F.col("first") + inside).cast("long")).drop("old", "block", "first")

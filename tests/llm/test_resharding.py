@@ -5,7 +5,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from cinestat.llm.resharding import cheapest_flow, plan_moves, reshard, write_shards
+from cinestat.llm.resharding import cheapest_flow, plan_moves, reshard, with_slots, write_shards
 from cinestat.session import run_path
 
 
@@ -37,7 +37,7 @@ def test_files_hold_every_document_once(spark):
     rows += [(5000, None, 1), (5001, "", 2), (5001, "", 2), (None, "no id", 3), (5002, "long " * 2000, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int").repartition(4)
     old = write_shards(docs, 4, run_path(spark, "test"), buckets=16, block_docs=100)
-    found = reshard(old, [1, 1, 2, 1], run_path(spark, "test"))
+    found = with_slots(reshard(old, [1, 1, 2, 1], run_path(spark, "test")))
     assert found.select("doc.*").exceptAll(docs).count() == 0 and found.count() == len(rows)
     sizes = dict(found.groupBy("shard").agg(F.sum("size")).collect())
     total = sum(len(t or "") + 1 for _, t, _ in rows)
