@@ -45,41 +45,53 @@ def _directions(vectors: np.ndarray, longest: float) -> np.ndarray:
     return out
 
 
-def search_block(rows: np.ndarray, row_ids: np.ndarray, queries: np.ndarray, query_ids: np.ndarray,
-                 k: int, tables: int, probes: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The k best candidates of each query in one block: positions of query and row, and scores.
+class Block:
+    """Hash tables over one block of rows.
 
     Every table assigns a row to the signed axis nearest to its rotated
-    direction.  A query probes its nearest ``probes`` axes of every table; the
-    rows found there are scored exactly.
+    direction.  A query probes its nearest axes of every table, and the rows
+    found there are scored exactly.
     """
-    longest = float(np.sqrt((rows ** 2).sum(1).max()))
-    directions = _directions(rows, longest)
-    aims = np.zeros((len(queries), directions.shape[1]))
-    aims[:, :queries.shape[1]] = queries / np.sqrt((queries ** 2).sum(1, keepdims=True))
-    found = np.zeros((len(queries), len(rows)), bool)
-    for signs in _signs(directions.shape[1], tables, seed):
-        turned = _rotate(directions, signs)
-        axis = np.abs(turned).argmax(1)
-        bucket = 2 * axis + (turned[np.arange(len(rows)), axis] < 0)
-        aim = _rotate(aims, signs)
-        aim = np.stack([aim, -aim], 2).reshape(len(queries), -1)
-        nearest = np.argpartition(-aim, min(probes, aim.shape[1]) - 1, axis=1)[:, :probes]
-        probed = np.zeros(aim.shape, bool)
-        np.put_along_axis(probed, nearest, True, 1)
-        found |= probed[:, bucket]
-    found[found.sum(1) <= k] = True  # too few: this query takes the whole block
-    found &= query_ids[:, None] != row_ids[None]
-    rough = np.where(found, queries @ rows.T, -np.inf)
-    # a margin covers rounding of the fast product; scores are then summed alike for every pair
-    last = np.partition(rough, len(rows) - k, axis=1)[:, len(rows) - k] if len(rows) > k else np.full(len(queries), -np.inf)
-    margin = 1e-9 * longest * np.sqrt((queries ** 2).sum(1))
-    query, row = np.nonzero(found & (rough >= (last - margin)[:, None]))
-    score = np.array([math.fsum(x) for x in queries[query] * rows[row]], float)
-    order = np.lexsort((row_ids[row], -score, query))
-    query, row, score = query[order], row[order], score[order]
-    rank = np.arange(len(query)) - np.searchsorted(query, query)
-    return query[rank < k], row[rank < k], score[rank < k]
+
+    def __init__(self, rows: np.ndarray, ids: np.ndarray, tables: int, seed: int):
+        self.rows, self.ids = rows, ids
+        self.longest = float(np.sqrt((rows ** 2).sum(1).max()))
+        directions = _directions(rows, self.longest)
+        self.size = directions.shape[1]
+        self.tables = []
+        for signs in _signs(self.size, tables, seed):
+            turned = _rotate(directions, signs)
+            axis = np.abs(turned).argmax(1)
+            self.tables.append((signs, 2 * axis + (turned[np.arange(len(rows)), axis] < 0)))
+
+    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int,
+               probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The k best candidates of each query: positions of query and row, and scores."""
+        rows, row_ids = self.rows, self.ids
+        lengths = np.sqrt((queries ** 2).sum(1))
+        aims = np.zeros((len(queries), self.size))
+        aims[:, :queries.shape[1]] = queries / lengths[:, None]
+        found = np.zeros((len(queries), len(rows)), bool)
+        for signs, bucket in self.tables:
+            aim = _rotate(aims, signs)
+            aim = np.stack([aim, -aim], 2).reshape(len(queries), -1)
+            nearest = np.argpartition(-aim, min(probes, aim.shape[1]) - 1, axis=1)[:, :probes]
+            probed = np.zeros(aim.shape, bool)
+            np.put_along_axis(probed, nearest, True, 1)
+            found |= probed[:, bucket]
+        found[found.sum(1) <= k] = True  # too few: this query takes the whole block
+        found &= query_ids[:, None] != row_ids[None]
+        rough = np.where(found, queries @ rows.T, -np.inf)
+        # a margin covers rounding of the fast product; scores are then summed alike for every pair
+        last = np.full(len(queries), -np.inf)
+        if len(rows) > k:
+            last = np.partition(rough, len(rows) - k, axis=1)[:, len(rows) - k]
+        query, row = np.nonzero(found & (rough >= (last - 1e-9 * self.longest * lengths)[:, None]))
+        score = np.array([math.fsum(x) for x in queries[query] * rows[row]], float)
+        order = np.lexsort((row_ids[row], -score, query))
+        query, row, score = query[order], row[order], score[order]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        return query[rank < k], row[rank < k], score[rank < k]
 
 
 def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
@@ -87,7 +99,7 @@ def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
 
 
 def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: int = 16, probes: int = 6,
-                       block_rows: int = 8192, query_rows: int = 1024, seed: int = 11) -> DataFrame:
+                       block_rows: int = 8192, query_rows: int = 4096, seed: int = 11) -> DataFrame:
     """The k rows with the largest inner product for each query, found through hash tables.
 
     Both inputs have ``vec_id`` and ``embedding``.  Rows are dealt at random
@@ -126,10 +138,9 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
             size = part.column("size")[0].as_py()
             ids, names = part.column("vec_id").to_numpy(), wanted.column("vec_id").to_numpy()
             vectors, aims = _matrix(part.column("embedding"), size), _matrix(wanted.column("embedding"), size)
-            pieces = []
+            block, pieces = Block(vectors, ids, tables, seed), []
             for at in range(0, len(names), 256):
-                query, row, score = search_block(vectors, ids, aims[at:at + 256], names[at:at + 256],
-                                                 k, tables, probes, seed)
+                query, row, score = block.search(aims[at:at + 256], names[at:at + 256], k, probes)
                 pieces.append((names[at + query], ids[row], score))
             out = [np.concatenate(x) for x in zip(*pieces)]
         return pa.table(out, names=["query_id", "vec_id", "score"])
