@@ -5,9 +5,8 @@ from cinestat.functions.columns import (
     exact_mean,
     hash_unit,
     nan_to_null,
-    null_safe_in,
     poisson_count,
-    tenths_sum,
+    scaled_sum,
 )
 
 __all__ = [
@@ -15,7 +14,6 @@ __all__ = [
     "exact_mean",
     "hash_unit",
     "nan_to_null",
-    "null_safe_in",
     "poisson_count",
-    "tenths_sum",
+    "scaled_sum",
 ]

@@ -7,7 +7,6 @@ whole-stage code generation; none is a Python UDF.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,13 +23,13 @@ def nan_to_null(c: ColumnOrName) -> Column:
     return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
-def tenths_sum(c: ColumnOrName, scale: int = 10) -> Column:
+def scaled_sum(c: ColumnOrName, scale: int) -> Column:
     """Exact integer sum of a measure recorded in 1/scale steps."""
     return F.sum(F.round(_col(c) * scale).cast("long"))
 
 
-def exact_mean(c: ColumnOrName, scale: int | None = 10) -> Column:
-    """Mean of a measure recorded in 1/scale steps, computed exactly.
+def exact_mean(c: ColumnOrName, scale: int | None = 10_000) -> Column:
+    """Mean of a measure recorded in 1/scale steps (four decimals unless told otherwise), computed exactly.
 
     The sum is taken over integers and divided once, so equal means compare
     equal and ties are decided on exact values.  ``scale=None`` gives the
@@ -38,7 +37,7 @@ def exact_mean(c: ColumnOrName, scale: int | None = 10) -> Column:
     """
     if scale is None:
         return F.avg(_col(c))
-    return F.try_divide(tenths_sum(c, scale).cast("double"),
+    return F.try_divide(scaled_sum(c, scale).cast("double"),
                         F.count(_col(c)).cast("double") * float(scale))
 
 
@@ -48,11 +47,6 @@ def decade_label(year: ColumnOrName) -> Column:
     return F.concat(F.coalesce(decade, F.lit("NA")), F.lit("s"))
 
 
-def null_safe_in(c: ColumnOrName, values: Iterable) -> Column:
-    """Membership test that is false, never null, for a missing value."""
-    return F.coalesce(_col(c).isin(list(values)), F.lit(False))
-
-
 _TWO_53 = float(2 ** 53)
 
 

@@ -41,15 +41,6 @@ def top_levels_long(df: DataFrame, columns: Sequence[str] | dict[str, int],
     return ranked.select("column", F.col("position").cast("int"), "value", "n")
 
 
-def vocabularies(df: DataFrame, columns: Sequence[str] | dict[str, int],
-                 n: int | None = None) -> dict[str, list[str]]:
-    """The :func:`top_levels_long` values per column, on the driver (bounded by n)."""
-    out: dict[str, list[str]] = {c: [] for c in columns}
-    for r in top_levels_long(df, columns, n).orderBy("column", "position").collect():
-        out[r["column"]].append(r["value"])
-    return out
-
-
 def indicator_label(column: str, level: Column, replace: str) -> Column:
     """Indicator name: column name then level, characters of ``replace`` as dots."""
     label = F.concat(F.lit(column), level)

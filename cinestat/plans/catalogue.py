@@ -25,29 +25,39 @@ from cinestat.sources.tables import read_credits, read_model_extract
 
 
 class Catalogue:
-    """Credits of one data folder and the views derived from them."""
+    """Credits of one data folder and the views derived from them.
 
-    _materialized: dict[tuple[str, str], "Catalogue"] = {}
+    Tables that are already at hand can take the place of a folder's: after
+    ``Catalogue(spark, "mine", credits, model_rows).activate()`` every
+    analysis called with ``(spark, "mine")`` works on them.
+    """
+
+    _active: dict[tuple[str, str], "Catalogue"] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, data_dir: str) -> "Catalogue":
-        """The materialized catalogue of this folder if one is active, else a lazy one."""
+        """The active catalogue of this folder or name, else a lazy one that reads the folder."""
         key = (spark.sparkContext.applicationId, data_dir)
-        return cls._materialized.get(key) or cls(spark, data_dir)
+        return cls._active.get(key) or cls(spark, data_dir)
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, credits: DataFrame | None = None,
+                 model_extract: DataFrame | None = None):
         self.spark = spark
         self.data_dir = data_dir
+        self._credits = credits
+        self._model_extract = model_extract
         self._dedup: DataFrame | None = None
         self._titles: DataFrame | None = None
 
     @cached_property
     def credits(self) -> DataFrame:
-        return read_credits(self.spark, self.data_dir)
+        return read_credits(self.spark, self.data_dir) if self._credits is None else self._credits
 
     @cached_property
     def model_extract(self) -> DataFrame:
-        return read_model_extract(self.spark, self.data_dir)
+        if self._model_extract is None:
+            return read_model_extract(self.spark, self.data_dir)
+        return self._model_extract
 
     @property
     def dedup(self) -> DataFrame:
@@ -80,12 +90,16 @@ class Catalogue:
         """
         self._dedup = write_table(self.dedup, run_path(self.spark, "credits_dedup"))
         self._titles = write_table(self.titles, run_path(self.spark, "titles_first_credit"))
-        Catalogue._materialized[(self.spark.sparkContext.applicationId, self.data_dir)] = self
+        return self.activate()
+
+    def activate(self) -> "Catalogue":
+        """Let every analysis called with this folder or name start from this catalogue."""
+        Catalogue._active[(self.spark.sparkContext.applicationId, self.data_dir)] = self
         return self
 
     def release(self) -> None:
-        """Stop offering the written tables to other analyses."""
-        Catalogue._materialized.pop((self.spark.sparkContext.applicationId, self.data_dir), None)
+        """Stop offering this catalogue to other analyses."""
+        Catalogue._active.pop((self.spark.sparkContext.applicationId, self.data_dir), None)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:

@@ -74,7 +74,7 @@ def analysis_entry(spark: SparkSession, data_dir: str, resamples: int = 25) -> D
     """The whole rating analysis: profiles, rankings, trends, correlation,
     sample export and the rating model, each result written to the run folder."""
     base = run_path(spark, "rating_analysis")
-    catalogue = Catalogue(spark, data_dir).materialize()
+    catalogue = Catalogue.of(spark, data_dir).materialize()
     results = []
     try:
         for name, analysis in RATING_ANALYSES:
@@ -93,7 +93,7 @@ def segmentation_entry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole segmentation: director input, lumping, encoding, clustering,
     decoding, join back and cluster profiles, each written to the run folder."""
     base = run_path(spark, "segmentation")
-    catalogue = Catalogue(spark, data_dir).materialize()
+    catalogue = Catalogue.of(spark, data_dir).materialize()
     segmentation = sg.Segmentation(spark, data_dir).activate()
     results = []
     try:

@@ -130,7 +130,8 @@ def genre_share_by_decade(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- rankings ----------------------------------------------------------------
 
-def _genre_year_means(titles: DataFrame) -> DataFrame:
+def genre_year_means(titles: DataFrame) -> DataFrame:
+    """Mean rating of each genre in each year after 1904, titles without either left out."""
     rated = titles.filter(F.col("rating").isNotNull() & (F.col("year") > 1904)
                           & F.col("genre").isNotNull())
     return rated.groupBy("year", "genre").agg(exact_mean("rating").alias("avg_score"))
@@ -138,7 +139,7 @@ def _genre_year_means(titles: DataFrame) -> DataFrame:
 
 def top_genres_per_year_from(titles: DataFrame) -> DataFrame:
     """Best-rated genres per year with average ranks for ties, rank < 4."""
-    means = _genre_year_means(titles)
+    means = genre_year_means(titles)
     top = top_k_per_group(means, "year", "avg_score", 3, ties="average", out="rank")
     return top.select("year", "genre", "avg_score", "rank")
 

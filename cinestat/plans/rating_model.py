@@ -222,6 +222,25 @@ def tree_cp_table(spark: SparkSession, data_dir: str) -> DataFrame:
                                  "cp double, candidate boolean")
 
 
+def unrated_title_predictions(spark: SparkSession, data_dir: str, resamples: int = 25) -> DataFrame:
+    """The tuned tree's rating for every title of the credits that nobody rated.
+
+    A title is described by its first credit that has country, genre, company
+    and year; a title without one is left out.
+    """
+    inputs = RatingModelInputs(spark, data_dir)
+    model = _fit(inputs, resamples).model
+    credits = inputs.catalogue.credits
+    complete = F.greatest(*[F.col(c).isNull() for c in FEATURES]) == F.lit(False)
+    titles = credits.groupBy("title").agg(
+        F.count("rating").alias("ratings"), F.min(F.when(complete, F.col("row_id"))).alias("row_id"))
+    chosen = titles.filter("ratings = 0 and row_id is not null").select("row_id")
+    rows = credits.select("row_id", "title", *FEATURES).join(chosen, "row_id")
+    for c in LUMPED_COLUMNS:
+        rows = rows.withColumn(c, lump(c, inputs.vocabularies[c]))
+    return model.transform(rows).select("title", "country", "genre", "company", "year", "prediction")
+
+
 def rating_model_importance(spark: SparkSession, data_dir: str, resamples: int = 25) -> DataFrame:
     """How much of the training error the splits on each predictor remove in the tuned tree."""
     inputs = RatingModelInputs(spark, data_dir)

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cinestat.functions import exact_mean
 from cinestat.models.kmeans import KMeansStarts, kmeans_restarts
+from cinestat.operators.dedup import keep_first
 from cinestat.operators.encoding import indicator_label, lump, top_levels_long
 from cinestat.operators.profile import cardinality_profile
 from cinestat.operators.trends import share_of_group
@@ -34,6 +35,8 @@ CATEGORIES = ["country", "genre", "director_name"]
 MAX_BROADCAST_POINTS = 100_000
 """Up to this many category triples are sent to every task instead of shuffling the rows to them."""
 VOCAB_SIZES = {"country": 10, "director_name": 30}
+RATING_STEPS = 10_000
+"""Ratings are compared as whole numbers of this part of a point, so that equal gaps tie exactly."""
 LABEL_REPLACE = {"country": " ", "genre": "-", "director_name": " -'"}
 """Characters written as dots in each column's indicator labels."""
 OTHER = "Other"
@@ -300,3 +303,63 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
         top = counts.withColumn("place", F.row_number().over(best)).filter("place = 1").select("cluster", name)
         profile = profile.join(top, "cluster", "left")
     return profile
+
+
+def similar_titles(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` titles most like each recent title: same cluster, then nearest rating, then nearest year.
+
+    Ties go to the title first in code-point order.  A title stands for its
+    first segment row.
+    """
+    seg = Segmentation.of(spark, data_dir)
+    credits = Catalogue.of(spark, data_dir).credits.select("row_id", "title").filter(F.col("title").isNotNull())
+    rows = seg.segments.join(credits, "row_id").select(
+        "row_id", "title", "cluster", F.round(F.col("rating") * RATING_STEPS).cast("long").alias("rating"), "year")
+    return nearest_titles(stored(keep_first(rows, "title"), "segment-titles"), k)
+
+
+def nearest_titles(titles: DataFrame, k: int) -> DataFrame:
+    """The ``k`` nearest other titles of each ``title, cluster, rating, year`` (ratings in ``RATING_STEPS``).
+
+    Titles with one cluster, rating and year share a cell, and what lies near a
+    cell is the same for all of them.  So cells are compared, not titles: the
+    ratings and years that exist bound their number.  A cell's first ``k + 1``
+    titles suffice, one of which may be the title itself.
+    """
+    cell, most = ["cluster", "rating", "year"], k + 1
+    place = F.row_number().over(Window.partitionBy(*cell).orderBy("title"))
+    firsts = titles.select(*cell, "title", place.alias("place")).filter(F.col("place") <= most)
+    cells = stored(firsts.groupBy(*cell).agg(F.collect_list("title").alias("titles"))
+                   .withColumn("n", F.size("titles")), "title-cells")
+
+    # ratings that can hold one of the nearest titles: at most k + 1 on either side, fewer where they are full
+    around = Window.partitionBy("cluster").orderBy("rating").rowsBetween(-most, most)
+    ratings = cells.groupBy("cluster", "rating").agg(F.sum("n").alias("n"))
+    near = ratings.withColumn("around", F.collect_list(F.struct("rating", "n")).over(around))
+    near = near.select("cluster", "rating", F.explode("around").alias("o")).select("cluster", "rating", F.col("o.rating").alias("other_rating"), F.col("o.n").alias("n"),
+                       F.abs(F.col("rating") - F.col("o.rating")).alias("rating_gap"))
+    near = _within_reach(near, ["cluster", "rating"], "rating_gap", most).drop("n")
+
+    others = cells.select("cluster", F.col("rating").alias("other_rating"), F.col("year").alias("other_year"), "n")
+    pairs = cells.select(*cell).join(near, ["cluster", "rating"]).join(others, ["cluster", "other_rating"])
+    pairs = pairs.withColumn("year_gap", F.abs(F.col("year") - F.col("other_year")))
+    pairs = pairs.withColumn("gap", F.col("rating_gap") * F.lit(1 << 20) + F.col("year_gap"))
+    pairs = _within_reach(pairs, cell, "gap", most).drop("n")
+
+    named = cells.select("cluster", F.col("rating").alias("other_rating"), F.col("year").alias("other_year"), "titles")
+    found = pairs.join(named, ["cluster", "other_rating", "other_year"]).select(
+        *cell, "gap", "rating_gap", "year_gap", F.explode("titles").alias("similar_title"))
+    order = F.row_number().over(Window.partitionBy(*cell).orderBy("gap", "similar_title"))
+    best = found.withColumn("place", order).filter(F.col("place") <= most).groupBy(*cell).agg(
+        F.sort_array(F.collect_list(F.struct("place", "similar_title", "rating_gap", "year_gap"))).alias("best"))
+    chosen = F.slice(F.filter("best", lambda b: b["similar_title"] != F.col("title")), 1, k)
+    out = titles.join(best, cell).select("title", "cluster", F.posexplode(chosen).alias("position", "b"))
+    return out.select("title", (F.col("position") + 1).alias("position"), "b.similar_title", "cluster",
+                      (F.col("b.rating_gap") / RATING_STEPS).alias("rating_gap"), "b.year_gap")
+
+
+def _within_reach(rows: DataFrame, keys: list[str], gap: str, most: int) -> DataFrame:
+    """Rows with fewer than ``most`` titles (summed ``n``) at strictly smaller gaps."""
+    nearer = Window.partitionBy(*keys).orderBy(gap).rangeBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("nearer", F.coalesce(F.sum("n").over(nearer), F.lit(0))).filter(
+        F.col("nearer") < most).drop("nearer")

@@ -55,3 +55,21 @@ def test_country_mix_and_join_back_laws(spark):
         assert left.exceptAll(single).count() == 0 and single.exceptAll(left).count() == 0
     finally:
         seg.release()
+
+
+def test_nearest_titles_equal_a_full_comparison(spark):
+    import random
+
+    from cinestat.plans.segmentation import RATING_STEPS, nearest_titles
+
+    rng = random.Random(5)
+    rows = [(f"t{rng.random():.9f}", rng.choice([1, 1, 1, 2]), rng.choice([10, 63, 64, 65, 90]) * RATING_STEPS // 10,
+             rng.randint(1970, 1985)) for _ in range(300)]
+    rows += [("alone", 3, 50_000, 1999), ("pair a", 4, 50_000, 1999), ("pair b", 4, 71_000, 1980)]
+    df = spark.createDataFrame(rows, "title string, cluster int, rating long, year int")
+    expected = set()
+    for t, c, r, y in rows:
+        near = sorted((abs(r - r2), abs(y - y2), t2) for t2, c2, r2, y2 in rows if c2 == c and t2 != t)[:5]
+        expected |= {(t, i + 1, t2, c, g / RATING_STEPS, h) for i, (g, h, t2) in enumerate(near)}
+    got = [tuple(r) for r in nearest_titles(df, 5).collect()]
+    assert len(got) == len(expected) and set(got) == expected
