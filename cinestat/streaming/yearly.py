@@ -4,7 +4,8 @@ Records arrive as parquet files in a landing folder (in file order).  Exact
 repeats must count once however far apart they arrive, so the stream
 removes duplicates over all data columns with state kept across batches
 (a NaN rating is read as null first), then counts per year.  The complete
-per-year table is rewritten after every batch.  State lives in the
+per-year table is written after every batch, into a folder of its own, so
+readers find the last complete one at any time.  State lives in the
 checkpoint folder; the RocksDB state store is used unless the session
 configures another, so the set of seen credits can exceed memory.
 """
@@ -33,7 +34,7 @@ def start_yearly_counts(spark: SparkSession, landing: str, table: str, checkpoin
     counts = distinct.groupBy("year").agg(F.count(F.lit(1)).alias("count"))
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(table)
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
     writer = (counts.writeStream.outputMode("complete").foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
@@ -42,6 +43,13 @@ def start_yearly_counts(spark: SparkSession, landing: str, table: str, checkpoin
     return writer.start()
 
 
+def read_yearly_counts(spark: SparkSession, table: str) -> DataFrame:
+    """The counts after the newest complete batch."""
+    batches = spark.read.parquet(table)
+    newest = batches.agg(F.max("batch")).first()[0]
+    return batches.filter(F.col("batch") == newest).drop("batch")
+
+
 def yearly_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,
                   files_per_batch: int = 1) -> DataFrame:
     """Process every file now in the landing folder, then return the table."""
@@ -49,4 +57,4 @@ def yearly_counts(spark: SparkSession, landing: str, table: str, checkpoint: str
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return spark.read.parquet(table)
+    return read_yearly_counts(spark, table)
