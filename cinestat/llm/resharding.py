@@ -97,22 +97,21 @@ def _written(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-def write_shards(docs: DataFrame, shards: int, path: str, buckets: int = 64, block_docs: int = 4096) -> DataFrame:
+def write_shards(docs: DataFrame, shards: int, path: str, blocks: int = 4096) -> DataFrame:
     """Write documents into ``shards`` folders by a hash of their text, so equal texts lie together.
 
     Each file row is ``doc`` (all columns of the input) with its ``size``,
-    ``row_key`` and ``block``: the part of a shard that moves as one.  A block
-    holds equal texts together, up to 64 splits by row once there are so many
-    documents that one text could make a block large.
+    ``row_key`` and ``block``: the part of a shard that moves as one.  Blocks
+    are dealt by row, not by text, so a text with very many copies can be
+    shared out between shards; only full copies of a row stay together.
     """
     text = docs["text"].cast("string")
-    splits = max(1, min(64, docs.count() // block_docs))
     key = row_key(docs["doc_id"].cast("long"), text)
-    content = F.xxhash64(text)
     return _written(docs.select(
         F.struct("*").alias("doc"), text_bytes(text).alias("size"), key.alias("row_key"),
-        (F.pmod(F.shiftright(content, 8), F.lit(buckets)) * splits + F.pmod(key, F.lit(splits))).alias("block"),
-        F.pmod(content, F.lit(shards)).cast("int").alias("shard")), path)
+        # without an id the key is the hash that chose the shard, so other bits of it choose the block
+        F.pmod(F.shiftright(key, 16), F.lit(blocks)).alias("block"),
+        F.pmod(F.xxhash64(text), F.lit(shards)).cast("int").alias("shard")), path)
 
 
 def reshard(old: DataFrame, capacities: Sequence[float], path: str) -> DataFrame:
@@ -121,8 +120,8 @@ def reshard(old: DataFrame, capacities: Sequence[float], path: str) -> DataFrame
     ``capacities`` are the shares of all bytes that the shards should hold.
     Only shards that give blocks away are written anew, under ``path``,
     with the blocks that others receive; all other files stay as they are.
-    The plan handles blocks (at most 64 buckets times 64 splits a shard), not
-    documents, and is small enough to be sent to every task.
+    The plan handles blocks (at most 4,096 a shard), not documents, and is
+    small enough to be sent to every task.
 
     Returns ``doc``, ``size``, ``row_key``, ``shard``, and what ``with_slots`` needs.
     """

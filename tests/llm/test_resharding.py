@@ -36,7 +36,7 @@ def test_files_hold_every_document_once(spark):
     rows = [(i, "copy of one text" if i % 3 == 0 else "x" * rng.randint(0, 400), i) for i in range(1200)]
     rows += [(5000, None, 1), (5001, "", 2), (5001, "", 2), (None, "no id", 3), (5002, "long " * 2000, 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, shard int").repartition(4)
-    old = write_shards(docs, 4, run_path(spark, "test"), buckets=16, block_docs=100)
+    old = write_shards(docs, 4, run_path(spark, "test"), blocks=192)
     found = with_slots(reshard(old, [1, 1, 2, 1], run_path(spark, "test")))
     assert found.select("doc.*").exceptAll(docs).count() == 0 and found.count() == len(rows)
     sizes = dict(found.groupBy("shard").agg(F.sum("size")).collect())
@@ -46,6 +46,18 @@ def test_files_hold_every_document_once(spark):
         assert slots == list(range(len(slots)))
 
 
+def test_one_long_text_holds_a_third_of_all_bytes(spark):
+    rng = random.Random(3)
+    rows = [(i, chr(97 + i % 26) * rng.randint(1, 2000)) for i in range(1200)]
+    rows += [(2000 + i, "one long text " * 150) for i in range(sum(len(t) for _, t in rows) // 4200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    found = reshard(write_shards(docs, 8, run_path(spark, "test")), [1] * 8, run_path(spark, "test"))
+    assert found.select("doc.*").exceptAll(docs).count() == 0 and found.count() == len(rows)
+    sizes = dict(found.groupBy("shard").agg(F.sum("size")).collect())
+    total = sum(len(t) + 1 for _, t in rows)
+    assert len(sizes) == 8 and all(abs(size - total / 8) < 0.005 * total for size in sizes.values())
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert reshard(write_shards(docs, 3, run_path(spark, "test")), [1, 1, 1], run_path(spark, "test")).collect() == []
