@@ -71,12 +71,14 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
                 block_words: int = 16, shard_docs: int = 4096, seed: int = 17) -> DataFrame:
     """How many words a mix takes from each document.
 
-    Documents are dealt at random into shards of about ``shard_docs``.  Each
-    shard hands out its equal blocks of ``block_words`` words to its sources
-    by highest quotients, in proportion to ``source_targets``.  A source's
-    documents stand in seeded order; its first blocks are taken, after as
-    many whole rounds as the quota holds.  So one source may hold any share of
-    all documents: no task needs more than one shard's part of it.
+    The mix consists of equal blocks of ``block_words`` words, which go to the
+    sources by highest quotients, in proportion to ``source_targets``.
+    Documents are dealt at random into shards of about ``shard_docs``, and a
+    source's words are shared out to its parts in the shards by their size;
+    the parts add up to the source's blocks.  In a shard, a source's documents
+    stand in seeded order; its first words are taken, after as many whole
+    rounds as its share holds.  So one source may hold any share of all
+    documents: no task needs more than one shard's part of it.
 
     Returns per document ``doc_id``, ``source``, ``size`` (its words),
     ``source_size``, ``target`` (of its source), ``taken`` (words, repeats
@@ -91,13 +93,17 @@ def mix_sources(docs: DataFrame, weights: Sequence[int] = (3, 1, 2), share: floa
     parts = dealt.groupBy("shard", "source").agg(F.sum("size").alias("part_size"))
     targets = source_targets(parts.groupBy("source").agg(F.sum("part_size").alias("source_size")),
                              weights, share, repeats)
-    votes = parts.alias("p").join(targets.alias("t"), F.expr("p.source <=> t.source")).select(
+    seats = F.round(F.sum("target").over(Window.partitionBy("shard")) / block_words).cast("long")
+    totals = apportion(targets.withColumn("shard", F.lit(0)).withColumn("votes", F.col("target")).withColumn(
+        "seats", seats)).withColumn("total", F.least(F.col("quota") * block_words, F.col("source_size") * repeats))
+    # differences of running totals lose nothing to rounding, however small a shard's part is
+    until = F.sum("part_size").over(Window.partitionBy("source").orderBy("shard"))
+    due = lambda size: F.expr(
+        f"coalesce(cast(total as decimal(18, 0)) * cast({size} as decimal(18, 0)) div nullif(source_size, 0), 0)")
+    quotas = parts.withColumn("until", until).alias("p").join(
+        totals.drop("shard").alias("t"), F.expr("p.source <=> t.source")).select(
         "shard", "p.source", "part_size", "source_size", "target",
-        F.when(F.col("source_size") > 0, F.col("target") * F.col("part_size") / F.col("source_size"))
-        .otherwise(0.0).alias("votes"))
-    seats = F.round(F.sum("votes").over(Window.partitionBy("shard")) / block_words).cast("long")
-    quotas = apportion(votes.withColumn("seats", seats)).withColumn(
-        "words", F.least(F.col("quota") * block_words, F.col("part_size") * repeats))
+        (due("until") - due("until - part_size")).alias("words"))
     line = Window.partitionBy("shard", "source").orderBy(F.xxhash64("row_key", F.lit(seed + 1)), "row_key")
     placed = dealt.withColumn("before", F.sum("size").over(line.rowsBetween(Window.unboundedPreceding, 0)) - F.col("size"))
     rounds = F.when(F.col("part_size") > 0, F.floor(F.col("words") / F.col("part_size"))).otherwise(0)

@@ -74,3 +74,13 @@ def test_mix_meets_its_targets(spark):
     assert sorted(map(str, mix_sources(docs, shard_docs=300).collect())) == sorted(map(str, found))
     empty = docs.limit(0)
     assert take_words(empty, mix_sources(empty)).count() == 0
+
+
+def test_rare_source_meets_its_target_over_many_shards(spark):
+    rows = [(i, "w " * 40, "common") for i in range(3000)]
+    rows += [(5000 + i, "x y z", "short") for i in range(60)] + [(6000 + i, "v " * 11, "small") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(5)
+    found = mix_sources(docs, shard_docs=50)
+    sums = found.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()
+    assert len(sums) == 3 and all(abs(r.taken - r.target) <= 16 for r in sums)
+    assert found.filter("taken < 0 or taken > 2 * size").count() == 0
