@@ -132,10 +132,15 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     """Index of the smallest of ``values[i:i + width]`` for each i, the leftmost one if tied.
 
     Only the upper 38 bits of a value count, which leaves room for the index.
+    Longer arrays are scanned in overlapping pieces, so as many bits count there.
     """
     if len(values) < width:
         return np.empty(0, np.int64)
-    low = np.uint64(26 if len(values) < 1 << 26 else 40)
+    low = np.uint64(26)
+    piece = 1 << int(low)
+    if len(values) > piece:
+        return np.concatenate([smallest_in_window(values[at:at + piece], width) + at
+                               for at in range(0, len(values) - width + 1, piece - width + 1)])
     best = ((values >> low) << low) | np.arange(len(values), dtype=np.uint64)
     span = 1
     while 2 * span <= width:
@@ -144,4 +149,4 @@ def smallest_in_window(values: np.ndarray, width: int) -> np.ndarray:
     rest = width - span
     if rest:
         best = np.minimum(best[:-rest], best[rest:])
-    return (best & np.uint64((1 << int(low)) - 1)).astype(np.int64)
+    return (best & np.uint64(piece - 1)).astype(np.int64)
