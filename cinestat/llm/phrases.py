@@ -156,6 +156,19 @@ def repeated_phrases(found: DataFrame) -> DataFrame:
     )
 
 
+def repeated_windows(found: DataFrame) -> DataFrame:
+    """Single windows that occur more than once, with their ``rank`` and ``copies``.
+
+    Only equal windows meet in one task, however many others share their trigger.
+    """
+    same = Window.partitionBy("trigger", "content")
+    return (
+        found.withColumn("rank", F.rank().over(same.orderBy("doc_id", "start")))
+        .withColumn("copies", F.count(F.lit(1)).over(same))
+        .filter("copies > 1 or more is not null")
+    )
+
+
 def single_windows(chosen: DataFrame, keyed: DataFrame, cut: Cut) -> DataFrame:
     """The windows of chosen phrases, each as a phrase of one window."""
     lists = chosen.groupBy("row_key").agg(

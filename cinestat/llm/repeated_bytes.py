@@ -27,6 +27,7 @@ from cinestat.llm.phrases import (
     occurrences,
     phrases,
     repeated_phrases,
+    repeated_windows,
     result_type,
     single_windows,
     with_row_key,
@@ -130,7 +131,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, trigger_bytes:
                     F.col("windows") + min_bytes - 1).alias("phrase"))
     sorted_parts = dictionary.groupBy("part").applyInArrow(
         lambda part: _repeated_windows(part, min_bytes), _SPAN_TYPE)
-    crowded = repeated_phrases(single_windows(distinct.filter(~small), keyed, cut))
+    crowded = repeated_windows(single_windows(distinct.filter(~small), keyed, cut))
     spans = occurrences(parse, again).unionByName(sorted_parts).unionByName(occurrences(crowded, again))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
