@@ -1,8 +1,8 @@
 """Remove passages of words that an earlier document, or an earlier place, already has.
 
-Seed and extend: documents are joined on winnowed anchors (short runs of words
-chosen by their hash), every match is extended both ways as far as the windows
-around the anchor reach, and what repeats over the threshold goes.
+Documents are joined on winnowed anchors (short runs of words chosen by their
+hash).  The stretches of text around an anchor are compared as a whole; where
+they differ, every window in them is compared by its hash.  What repeats goes.
 """
 
 from __future__ import annotations
