@@ -63,6 +63,10 @@ class Block:
             axis = np.abs(turned).argmax(1)
             self.tables.append((signs, 2 * axis + (turned[np.arange(len(rows)), axis] < 0)))
 
+    def scores(self, query: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """Inner products of one query with the rows at these positions."""
+        return self.rows[at] @ query
+
     def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int,
                probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The k best candidates of each query: positions of query and row, and scores."""
@@ -80,7 +84,10 @@ class Block:
             found |= probed[:, bucket]
         found[found.sum(1) <= k] = True  # too few: this query takes the whole block
         found &= query_ids[:, None] != row_ids[None]
-        rough = np.where(found, queries @ rows.T, -np.inf)
+        rough = np.full(found.shape, -np.inf)
+        for i, chosen in enumerate(found):
+            at = np.flatnonzero(chosen)
+            rough[i, at] = self.scores(queries[i], at)
         # a margin covers rounding of the fast product; scores are then summed alike for every pair
         last = np.full(len(queries), -np.inf)
         if len(rows) > k:

@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from cinestat.llm.neighbours import nearest_neighbours
+from cinestat.llm.neighbours import Block, nearest_neighbours
 
 
 def exact(rows, query, k):
@@ -43,3 +43,17 @@ def test_odd_vectors_take_no_part(spark):
     assert {(r.query_id, r["rank"], r.vec_id, r.score) for r in found if r.query_id in (0, 8)} == {
         (0, 1, 1, 2.0), (0, 2, 10, 1.0)}
     assert nearest_neighbours(frame.limit(0), frame.limit(0)).collect() == []
+
+
+def test_only_rows_of_probed_buckets_are_scored():
+    class Counting(Block):
+        scored = 0
+
+        def scores(self, query, at):
+            self.scored += len(at)
+            return super().scores(query, at)
+
+    vectors = np.random.default_rng(6).normal(size=(2000, 48))
+    block = Counting(vectors, np.arange(2000), tables=4, seed=11)
+    query, _, _ = block.search(vectors[:50], np.arange(50), k=5, probes=2)
+    assert len(query) == 250 and 250 <= block.scored < 50 * 2000 / 4
