@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestat.llm.bpe import decode, encode
+from cinestat.llm.centroids import cluster_vectors
 from cinestat.llm.mixing import mix_sources
 from cinestat.llm.neighbours import nearest_neighbours
+from cinestat.llm.page_text import main_text
 from cinestat.llm.passage_quality import quality_scores
 from cinestat.llm.quality_rules import apply_quality_rules
 from cinestat.llm.repeated_bytes import remove_repeated_bytes
@@ -104,3 +106,13 @@ def good_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     held_out = _remainder(4) == 2
     labels = _read(spark, sf_dir, "labels").filter(~held_out)
     return _scored(quality_scores(_read(spark, sf_dir, "documents"), labels), held_out)
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every vector's cluster among 40, after five rounds."""
+    return cluster_vectors(_read(spark, sf_dir, "embeddings"))
+
+
+def page_articles(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article of every web page, without the frame of its site."""
+    return main_text(_read(spark, sf_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
