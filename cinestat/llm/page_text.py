@@ -22,6 +22,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cinestat.session import stored
+
 #: Elements that start a block of text; all others stand inside a line.
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer"
@@ -185,8 +187,8 @@ def style_tree(pages: DataFrame) -> DataFrame:
     features = (pages.select("site", "html")
                 .mapInArrow(read, "site string, node long, feature long, text boolean")
                 .groupBy("site", "node", "text", "feature").agg(F.count(F.lit(1)).alias("k")))
-    trees = features.unionByName(
-        features.groupBy("node", "text", "feature").agg(F.sum("k").alias("k")).withColumn("site", F.lit(None).cast("string")))
+    trees = features.withColumn("site", F.explode(F.array("site", F.lit(None)))).groupBy(
+        "site", "node", "text", "feature").agg(F.sum("k").alias("k"))
     # the sum of k * log(k) gives the entropy of children; k sums to the number of pages there
     sums = trees.groupBy("site", "node").agg(
         F.sum(F.when(~F.col("text"), F.col("k"))).alias("pages"),
@@ -222,12 +224,13 @@ def main_text(pages: DataFrame, least: float = 0.6, min_pages: int = 100) -> Dat
     docs = pages.select(pages["page_id"].alias("page_id"), pages["url"].cast("string").alias("url"),
                         pages["html"].cast("string").alias("html"))
     docs = docs.withColumn("site", site_of(F.col("url")))
-    tree = style_tree(docs)
+    tree = stored(style_tree(docs), "style-tree")
     everywhere = tree.filter("site is null").select("node", F.col("pages").alias("all_pages"), F.col("importance").alias("overall"))
     importance = F.when(F.col("pages") >= min_pages, F.col("importance")).when(
         F.col("all_pages") >= min_pages, F.col("overall")).otherwise(1.0)
-    cuts = (tree.filter("site is not null").join(everywhere, "node").filter(importance < least)
-            .groupBy("site").agg(F.collect_list("node").alias("cuts")))
+    # written first, so that Spark knows its size and can send it to the pages instead of shuffling them
+    cuts = stored(tree.filter("site is not null").join(everywhere, "node").filter(importance < least)
+                  .groupBy("site").agg(F.collect_list("node").alias("cuts")), "style-cuts")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
