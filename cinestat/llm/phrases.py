@@ -58,6 +58,10 @@ class Cut:
         words = words_of(texts)
         return word_codes(texts, words), words.bounds
 
+    def symbols(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
+        """What tells items apart when they are sorted, in as few bytes as possible; and their bounds."""
+        return self.items(texts) if self.words else (texts.data, texts.bounds)
+
 
 def row_key(doc_id: Column, text: Column) -> Column:
     """Identifies a row even where ids repeat; only full copies of a row share it."""
@@ -169,6 +173,35 @@ def repeated_windows(found: DataFrame) -> DataFrame:
     )
 
 
+def _chosen(part: pa.RecordBatch, fields: tuple[str, ...]) -> tuple[np.ndarray, ...]:
+    """Which text each chosen phrase belongs to, and the named fields of all phrases."""
+    column = part.column("chosen")
+    owner = np.repeat(np.arange(part.num_rows), np.diff(column.offsets.to_numpy()))
+    phrases_of = column.flatten()
+    return owner, *(phrases_of.field(x).to_numpy(zero_copy_only=False).astype(np.int64) for x in fields)
+
+
+def phrase_contents(chosen: DataFrame, keyed: DataFrame, cut: Cut) -> DataFrame:
+    """The items of chosen phrases as ``phrase``, with the columns that say where each one stands."""
+    lists = chosen.groupBy("row_key").agg(
+        F.collect_set(F.struct("start", "windows", "trigger", "single")).alias("chosen"))
+
+    def cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, texts in runs(batch, "text"):
+                symbols, bounds = cut.symbols(texts)
+                owner, start, windows, trigger, single = _chosen(part, ("start", "windows", "trigger", "single"))
+                at = start + bounds[owner]
+                yield pa.record_batch(
+                    [part.column("doc_id").fill_null(np.iinfo(np.int64).max).to_numpy()[owner],
+                     part.column("row_key").to_numpy()[owner], trigger, start, windows.astype(np.int32), single > 0,
+                     pa.array([symbols[a:b].tobytes() for a, b in zip(at, at + windows + cut.length - 1)], pa.binary())],
+                    names=["doc_id", "row_key", "trigger", "start", "windows", "single", "phrase"])
+
+    return keyed.drop("doc").join(lists, "row_key").mapInArrow(
+        cut_out, "doc_id long, row_key long, trigger long, start long, windows int, single boolean, phrase binary")
+
+
 def single_windows(chosen: DataFrame, keyed: DataFrame, cut: Cut) -> DataFrame:
     """The windows of chosen phrases, each as a phrase of one window."""
     lists = chosen.groupBy("row_key").agg(
@@ -178,13 +211,7 @@ def single_windows(chosen: DataFrame, keyed: DataFrame, cut: Cut) -> DataFrame:
         for batch in batches:
             for part, texts in runs(batch, "text"):
                 codes, bounds = cut.items(texts)
-                column = part.column("chosen")
-                chosen_of = column.flatten()
-                counts = np.diff(column.offsets.to_numpy())
-                owner = np.repeat(np.arange(len(texts)), counts)
-                start, windows, trigger = (
-                    chosen_of.field(x).to_numpy(zero_copy_only=False).astype(np.int64)
-                    for x in ("start", "windows", "trigger"))
+                owner, start, windows, trigger = _chosen(part, ("start", "windows", "trigger"))
                 item = np.repeat(np.arange(len(start)), windows)
                 step = np.arange(len(item)) - np.repeat(np.cumsum(windows) - windows, windows)
                 position = start[item] + step
@@ -195,6 +222,10 @@ def single_windows(chosen: DataFrame, keyed: DataFrame, cut: Cut) -> DataFrame:
     return keyed.drop("doc").join(lists, "row_key").mapInArrow(split, _PHRASE_TYPE)
 
 
+#: Conditions for :func:`occurrences`: every occurrence but the first.
+LATER = "rank > 1", "rank > 1 or m.doc_id != doc_id or m.start != start"
+
+
 def occurrences(found: DataFrame, whole: str, copies: str = "true") -> DataFrame:
     """Spans (row_key, start, windows) of phrases that meet ``whole``, and of their later copies.
 

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 
 from cinestat.llm.packed import runs, words_of
 from cinestat.llm.phrases import (
+    LATER,
     Cut,
     covered,
     occurrences,
@@ -49,8 +50,7 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 20, anchor_words:
     found = stored(repeated_phrases(phrases(keyed, cut)), "anchors")
     # equal stretches around an anchor repeat as a whole; where they differ, compare window by window
     edges = single_windows(found.filter("shared and rank = 1"), keyed, cut)
-    later = "rank > 1", "rank > 1 or m.doc_id != doc_id or m.start != start"
-    spans = occurrences(found, *later).unionByName(occurrences(repeated_windows(edges), *later))
+    spans = occurrences(found, *LATER).unionByName(occurrences(repeated_windows(edges), *LATER))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,7 +6,9 @@ from collections import Counter
 
 import numpy as np
 
-from cinestat.llm.repeated_bytes import remove_repeated_bytes, suffix_ranks
+from cinestat.llm.repeated_bytes import remove_later_passages, remove_repeated_bytes, suffix_ranks
+from tests.llm.test_repeated_passages import WORD
+from tests.llm.test_repeated_passages import made_up_rows as rows_of_words
 
 
 def brute_force(rows, length):
@@ -58,5 +60,41 @@ def test_suffix_ranks_follow_the_order_of_prefixes():
         assert [sorted(prefixes).index(p) + 1 for p in prefixes] == rank.tolist()
 
 
+def without_later_passages(rows, length):
+    """The expected texts, for rows with distinct ids."""
+    order = sorted(rows, key=lambda r: (r[0] is None, r[0] or 0))
+    words = {i: list(WORD.finditer(text or "")) for i, text in order}
+    seen, out = {}, {}
+    for i, text in order:
+        w, gone = words[i], set()
+        for s in range(len(w) - length + 1):
+            if seen.setdefault(tuple(x[0] for x in w[s:s + length]), (i, s)) != (i, s):
+                gone.update(range(s, s + length))
+        left, at = [], 0
+        for k, word in enumerate(w):
+            if k in gone:
+                if k - 1 not in gone:
+                    left.append(text[at:word.start()])
+                at = word.end()
+        out[i] = text and "".join(left) + text[at:]
+    return out
+
+
+def test_later_passages_go_and_the_rest_stays_as_it_was(spark):
+    rows = rows_of_words()
+    docs = spark.createDataFrame([(i, "x", t, i) for i, t in rows], "doc_id long, spans string, text string, doc long").repartition(5)
+    for length, trigger, part in ((20, 8, 2000), (6, 3, 2), (3, 3, 20)):
+        found = remove_later_passages(docs, length, trigger, part)
+        assert found.columns == docs.columns
+        assert {r.doc_id: r.text for r in found.collect()} == without_later_passages(rows, length)
+    assert remove_later_passages(docs.limit(0)).collect() == []
+
+
+def test_full_copies_of_a_row_keep_their_passages(spark):
+    text = " ".join(map(str, range(60)))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, text + " and")], "doc_id long, text string")
+    assert sorted(r.text for r in remove_later_passages(docs).collect()) == [" and", text, text]
+
+
 def test_empty_table(spark):
     assert remove_repeated_bytes(spark.createDataFrame([], "doc_id long, text string")).collect() == []
