@@ -4,6 +4,12 @@ Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage
 before it kept.  Its result is written as Parquet and read again, so a lost
 executor never costs more than the current stage.  All stages but the last
 return the columns of ``documents``; the last returns ``doc_id`` and ``ids``.
+
+Null and empty texts fail the quality rules, so they end at the first stage.
+A null id counts as larger than any other.  Full copies of a row share one
+fate until near duplicates are dropped, which leaves one of them.  An empty
+table passes through all stages, and columns beyond ``doc_id``, ``text`` and
+``source`` are carried along whatever their names are.
 """
 
 from __future__ import annotations
@@ -16,14 +22,14 @@ from cinestat.llm.mixing import mix_sources, take_words
 from cinestat.llm.phrases import row_key
 from cinestat.llm.quality_rules import apply_quality_rules
 from cinestat.llm.queries import rank_file
-from cinestat.llm.repeated_bytes import remove_repeated_bytes
+from cinestat.llm.repeated_bytes import remove_later_passages
 from cinestat.llm.simhash import keep_one_of_each, near_duplicates
 from cinestat.session import stored, table_path
 
 
 def _recounted(docs: DataFrame) -> DataFrame:
     """Bring ``n_chars`` up to date after texts have changed."""
-    return docs.withColumn("n_chars", F.length("text").cast("long"))
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,9 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_long_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the strings of 400 bytes that occur more than once; empty ones go."""
-    left = remove_repeated_bytes(docs).filter("text <> ''")
-    return _recounted(left.select(*[F.col(c if c == "text" else f"doc.`{c}`") for c in docs.columns]))
+    """Documents without passages of 50 words that an earlier one has; those without any word left go."""
+    return _recounted(remove_later_passages(docs, min_words=50).filter(F.col("text").rlike(r"[^\x20\x09-\x0D]")))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
