@@ -153,8 +153,9 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame, order: int = 5, window:
     marks = labels.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("toxic").cast("int").alias("toxic")).filter(
         "doc_id is not null and toxic in (0, 1)").distinct()
     texts_only = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    model = docs.sparkSession.sparkContext.broadcast(
-        ClassModels(*_count_grams(texts_only.join(marks, "doc_id").select("text", "toxic"), order), order))
+    # labels grow with the corpus, so they are hashed where their texts arrive and never sent to all tasks
+    labelled = texts_only.join(marks.hint("shuffle_hash"), "doc_id").select("text", "toxic")
+    model = docs.sparkSession.sparkContext.broadcast(ClassModels(*_count_grams(labelled, order), order))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
