@@ -15,12 +15,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cinestat.llm.best import Best
 from cinestat.llm.vector_blocks import hilbert_blocks, matrix, whole_vectors
 from cinestat.session import run_path
 
-_NO_ROWS = np.empty(0, np.int64)
-
-
 class AnchorTree:
     """A spanning tree of near anchors, cut where an edge is too long to bound anything.
 
@@ -71,33 +69,6 @@ class AnchorTree:
         return scored
 
 
-class Best:
-    """The ``k`` highest scores of each slot so far, ties to the smaller id."""
-
-    def __init__(self, slots: int, k: int):
-        self.k = k
-        self.scores: list[np.ndarray] = [np.empty(0)] * slots
-        self.ids: list[np.ndarray] = [_NO_ROWS] * slots
-
-    def least(self, slot: int) -> float:
-        """What a score must reach to be taken."""
-        return self.scores[slot][-1] if len(self.scores[slot]) == self.k else -np.inf
-
-    def add(self, slot: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        good = scores >= self.least(slot)
-        if good.any():
-            scores = np.concatenate([self.scores[slot], scores[good]])
-            ids = np.concatenate([self.ids[slot], ids[good]])
-            order = np.lexsort((ids, -scores))[:self.k]
-            self.scores[slot], self.ids[slot] = scores[order], ids[order]
-
-    def batch(self) -> pa.RecordBatch:
-        slot = np.repeat(np.arange(len(self.ids)), [len(x) for x in self.ids])
-        return pa.record_batch([slot, np.concatenate([_NO_ROWS, *self.ids]),
-                                np.concatenate([np.empty(0), *self.scores]).astype(np.int64)],
-                               names=["slot", "vec_id", "score"])
-
-
 def _rows(batch: pa.RecordBatch, dims: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     for i in range(batch.num_rows):
         yield (batch.column("ids")[i].values.to_numpy(), batch.column("labels")[i].values.to_numpy(),
@@ -117,7 +88,8 @@ def _best(blocks: DataFrame, trees: list[AnchorTree], dims: int, k: int, slots:
                 for tree in sent.value:
                     visit(tree, at, best, ids, labels, vectors)
                     at += len(tree.ids)
-        yield best.batch()
+        found = best.batch()
+        yield found.set_column(2, "score", found.column("score").cast(pa.int64()))
 
     order = Window.partitionBy("slot").orderBy(F.desc("score"), "vec_id")
     return (blocks.select("ids", "labels", "vectors").mapInArrow(search, "slot long, vec_id long, score long")

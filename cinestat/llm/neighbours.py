@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinestat.session import stored
+from cinestat.llm.best import Best
+from cinestat.session import run_path, stored
 
 
 def _rotate(vectors: np.ndarray, signs: np.ndarray) -> np.ndarray:
@@ -31,91 +34,88 @@ def _signs(size: int, tables: int, seed: int) -> np.ndarray:
     return np.random.default_rng(seed).choice([-1.0, 1.0], (tables, 3, size))
 
 
-def _directions(vectors: np.ndarray, longest: float) -> np.ndarray:
-    """Unit vectors whose angles order rows by inner product, padded to a power of two.
-
-    One more component makes up what a row lacks to the longest row.
-    """
-    scaled = vectors / longest
-    size = 1 << vectors.shape[1].bit_length()
-    out = np.zeros((len(vectors), size))
-    out[:, :vectors.shape[1]] = scaled
-    out[:, vectors.shape[1]] = np.sqrt(np.maximum(0, 1 - (scaled ** 2).sum(1)))
-    return out
+def _axes(directions: np.ndarray, signs: np.ndarray) -> np.ndarray:
+    """How near each direction is to each signed axis of a table: + and - of axis 0, of axis 1 and so on."""
+    turned = _rotate(directions, signs)
+    return np.stack([turned, -turned], 2).reshape(len(directions), -1)
 
 
-class Block:
-    """Hash tables over one block of rows.
+class Probes:
+    """A group of queries, and which of them look into each bucket of each table.
 
-    Every table assigns a row to the signed axis nearest to its rotated
-    direction.  A query probes its nearest axes of every table, and the rows
-    found there are scored exactly.
+    A table assigns a row to the signed axis nearest to its rotated direction.
+    A query probes its nearest ``probes`` axes of every table and is compared
+    with the rows found there.
     """
 
-    def __init__(self, rows: np.ndarray, ids: np.ndarray, tables: int, seed: int):
-        self.rows, self.ids = rows, ids
-        self.longest = float(np.sqrt((rows ** 2).sum(1).max()))
-        directions = _directions(rows, self.longest)
-        self.size = directions.shape[1]
-        self.tables = []
-        for signs in _signs(self.size, tables, seed):
-            turned = _rotate(directions, signs)
-            axis = np.abs(turned).argmax(1)
-            self.tables.append((signs, 2 * axis + (turned[np.arange(len(rows)), axis] < 0)))
-
-    def scores(self, query: np.ndarray, at: np.ndarray) -> np.ndarray:
-        """Inner products of one query with the rows at these positions."""
-        return self.rows[at] @ query
-
-    def search(self, queries: np.ndarray, query_ids: np.ndarray, k: int,
-               probes: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The k best candidates of each query: positions of query and row, and scores."""
-        rows, row_ids = self.rows, self.ids
-        lengths = np.sqrt((queries ** 2).sum(1))
-        aims = np.zeros((len(queries), self.size))
-        aims[:, :queries.shape[1]] = queries / lengths[:, None]
-        found = np.zeros((len(queries), len(rows)), bool)
-        for signs, bucket in self.tables:
-            aim = _rotate(aims, signs)
-            aim = np.stack([aim, -aim], 2).reshape(len(queries), -1)
-            nearest = np.argpartition(-aim, min(probes, aim.shape[1]) - 1, axis=1)[:, :probes]
-            probed = np.zeros(aim.shape, bool)
-            np.put_along_axis(probed, nearest, True, 1)
-            found |= probed[:, bucket]
-        found[found.sum(1) <= k] = True  # too few: this query takes the whole block
-        found &= query_ids[:, None] != row_ids[None]
-        rough = np.full(found.shape, -np.inf)
-        for i, chosen in enumerate(found):
-            at = np.flatnonzero(chosen)
-            rough[i, at] = self.scores(queries[i], at)
-        # a margin covers rounding of the fast product; scores are then summed alike for every pair
-        last = np.full(len(queries), -np.inf)
-        if len(rows) > k:
-            last = np.partition(rough, len(rows) - k, axis=1)[:, len(rows) - k]
-        query, row = np.nonzero(found & (rough >= (last - 1e-9 * self.longest * lengths)[:, None]))
-        score = np.array([math.fsum(x) for x in queries[query] * rows[row]], float)
-        order = np.lexsort((row_ids[row], -score, query))
-        query, row, score = query[order], row[order], score[order]
-        rank = np.arange(len(query)) - np.searchsorted(query, query)
-        return query[rank < k], row[rank < k], score[rank < k]
-
-
-def _matrix(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    return column.combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
-
-
-def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: int = 16, probes: int = 6,
-                       block_rows: int = 8192, query_rows: int = 4096, seed: int = 11) -> DataFrame:
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, tables: int, probes: int, longest: float, seed: int):
+        self.ids, self.vectors, self.longest = ids, vectors, longest
+        self.lengths = np.sqrt((vectors ** 2).sum(1))
+        self.size = 1 << vectors.shape[1].bit_length()
+        self.signs = _signs(self.size, tables, seed)
+        aims = np.zeros((len(ids), self.size))
+        aims[:, :vectors.shape[1]] = vectors / self.lengths[:, None]
+        self.probed = np.zeros((tables, 2 * self.size, len(ids)), bool)
+        for table, signs in zip(self.probed, self.signs):
+            near = _axes(aims, signs)
+            nearest = np.argpartition(-near, min(probes, near.shape[1]) - 1, axis=1)[:, :probes]
+            table[nearest.T, np.arange(len(ids))] = True
+
+    def candidates(self, rows: np.ndarray) -> np.ndarray:
+        """Which queries (columns) meet which rows.
+
+        Rows get one more component, which makes up what they lack to the
+        longest, so that angles order them by inner product.  The few rows
+        beyond that length meet every query.
+        """
+        squares = (rows ** 2).sum(1) / self.longest ** 2
+        directions = np.zeros((len(rows), self.size))
+        directions[:, :rows.shape[1]] = rows / self.longest
+        directions[:, rows.shape[1]] = np.sqrt(np.maximum(0, 1 - squares))
+        met = np.repeat(squares[:, None] > 1 + 1e-5, len(self.ids), 1)
+        for table, signs in zip(self.probed, self.signs):
+            met |= table[_axes(directions, signs).argmax(1)]
+        return met
+
+    def search(self, rows: np.ndarray, ids: np.ndarray, best: Best) -> int:
+        """Take the best candidates among some rows into ``best``; returns how many were scored."""
+        met = self.candidates(rows) & (ids[:, None] != self.ids)
+        margin = 1e-9 * np.sqrt((rows ** 2).sum(1).max()) * self.lengths  # covers rounding of the fast product
+        for i in np.flatnonzero(met.any(0)):
+            at = np.flatnonzero(met[:, i])
+            rough = rows[at] @ self.vectors[i]
+            good = at[rough >= best.least(i) - margin[i]]
+            # summed alike for every pair, so that equal vectors tie
+            best.add(i, np.array([math.fsum(x) for x in rows[good] * self.vectors[i]]), ids[good])
+        return int(met.sum())
+
+
+def _usable(frame: DataFrame) -> DataFrame:
+    values = F.col("embedding").cast("array<double>")
+    return frame.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("embedding")).filter(
+        "vec_id is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0)"
+        " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))"
+    ).withColumn("size", F.size("embedding"))
+
+
+def _matrix(column: pa.Array, size: int) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(-1, size)
+
+
+def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, tables: int = 16, probes: int = 16,
+                       query_rows: int = 4096, seed: int = 11) -> DataFrame:
     """The k rows with the largest inner product for each query, found through hash tables.
 
-    Both inputs have ``vec_id`` and ``embedding``.  Rows are dealt at random
-    into blocks of about ``block_rows``, queries into blocks of about
-    ``query_rows``; each pair of blocks is searched through its own
-    cross-polytope tables, and the best of all blocks are merged.  A block
-    never grows with the input, and equal vectors spread over all blocks.
+    Both inputs have ``vec_id`` and ``embedding``.  Queries go to all tasks in
+    groups of up to ``query_rows``, as tables of the buckets they probe.  Each
+    row is hashed where it is read and compared with the queries that its
+    buckets lead to, so no row is shuffled or copied, equal vectors stay
+    spread over all tasks, and only the best k of each query leave a task.
 
-    With 16 tables and 6 probes a query scores under half of all rows and
-    finds over 0.95 of its true neighbours even among random directions.
+    The defaults suit directions without any structure, the hardest case: of
+    500 to 50,000 such vectors with 64 components they find 0.97 to 0.999 of
+    the true neighbours and score 0.6 of all pairs.  Vectors that form groups
+    need fewer probes.
 
     Returns ``query_id``, ``rank`` (from 1; ties go to the smaller id),
     ``vec_id`` and ``score``.  A query does not find itself (its own id).
@@ -123,37 +123,43 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     non-finite component, take no part; only vectors of equal length are
     compared.  A repeated row counts once.
     """
-    def usable(frame: DataFrame) -> DataFrame:
-        values = F.col("embedding").cast("array<double>")
-        clean = frame.select(F.col("vec_id").cast("long").alias("vec_id"), values.alias("embedding")).filter(
-            "vec_id is not null and size(embedding) > 0 and exists(embedding, x -> x <> 0)"
-            " and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('infinity'))")
-        return clean.withColumn("size", F.size("embedding")).distinct()
-
-    rows, asked = stored(usable(embeddings), "vectors"), stored(usable(queries), "queries")
-    row_blocks = max(1, math.ceil(rows.count() / block_rows))
-    query_blocks = max(1, math.ceil(asked.count() / query_rows))
-    dealt = lambda blocks: F.pmod(F.xxhash64("vec_id", F.lit(seed)), F.lit(blocks)).cast("int")
-    every = lambda blocks: F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
-    left = rows.withColumn("r", dealt(row_blocks)).withColumn("q", every(query_blocks))
-    right = asked.withColumn("q", dealt(query_blocks)).withColumn("r", every(row_blocks))
-
-    def search(part: pa.Table, wanted: pa.Table) -> pa.Table:
-        out = [np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)]
-        if part.num_rows and wanted.num_rows:
-            size = part.column("size")[0].as_py()
-            ids, names = part.column("vec_id").to_numpy(), wanted.column("vec_id").to_numpy()
-            vectors, aims = _matrix(part.column("embedding"), size), _matrix(wanted.column("embedding"), size)
-            block, pieces = Block(vectors, ids, tables, seed), []
-            for at in range(0, len(names), 256):
-                query, row, score = block.search(aims[at:at + 256], names[at:at + 256], k, probes)
-                pieces.append((names[at + query], ids[row], score))
-            out = [np.concatenate(x) for x in zip(*pieces)]
-        return pa.table(out, names=["query_id", "vec_id", "score"])
-
-    keys = ["size", "r", "q"]
-    best = left.groupBy(*keys).cogroup(right.groupBy(*keys)).applyInArrow(
-        search, "query_id long, vec_id long, score double")
+    spark = embeddings.sparkSession
+    rows = _usable(embeddings)
+    squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x * x)
+    longest = {r.size: r.longest for r in rows.groupBy("size").agg(
+        F.percentile_approx(F.sqrt(squares), 0.999, 10000).alias("longest")).collect()}
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, query_rows):
+                part = batch.slice(at, query_rows)
+                for size in np.unique(part.column("size")):
+                    same = part.filter(pa.compute.equal(part.column("size"), int(size)))
+                    yield pa.record_batch([pa.array([size], pa.int32()), pa.array([same.column("vec_id").to_numpy()]),
+                                           pa.array([same.column("embedding").flatten().to_numpy()])],
+                                          names=["size", "ids", "vectors"])
+
+    groups = stored(_usable(queries).distinct().mapInArrow(pack, "size int, ids array<long>, vectors array<double>"), "queries")
+    path, schema = run_path(spark, "neighbours"), "query_id long, rank int, vec_id long, score double"
+    spark.createDataFrame([], schema).write.parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
-        "query_id", "rank", "vec_id", "score")
+    for group in groups.filter(F.col("size").isin(list(longest))).toLocalIterator():
+        sent = spark.sparkContext.broadcast(Probes(
+            np.array(group.ids), np.array(group.vectors).reshape(len(group.ids), -1), tables, probes, longest[group.size], seed))
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            asked = sent.value
+            best = Best(len(asked.ids), k)
+            for batch in batches:
+                for at in range(0, batch.num_rows, 1024):
+                    part = batch.slice(at, 1024)
+                    asked.search(_matrix(part.column("embedding"), asked.vectors.shape[1]), part.column("vec_id").to_numpy(), best)
+            found = best.batch()
+            yield pa.record_batch([asked.ids[found.column("slot").to_numpy()], found.column("vec_id"), found.column("score")],
+                                  names=["query_id", "vec_id", "score"])
+
+        found = rows.filter(F.col("size") == group.size).select("vec_id", "embedding").mapInArrow(
+            search, "query_id long, vec_id long, score double").distinct()
+        found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
+            "query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -2,7 +2,11 @@
 
 import numpy as np
 
-from cinestat.llm.neighbours import Block, nearest_neighbours
+import pytest
+
+from cinestat.llm.best import Best
+from cinestat.llm.neighbours import Probes, nearest_neighbours
+from tests.conftest import data_dir
 
 
 def exact(rows, query, k):
@@ -18,7 +22,7 @@ def test_recall_and_scores(spark):
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(4)
     found = {}
-    for r in nearest_neighbours(frame, frame.filter("vec_id % 60 = 0"), k=10, block_rows=700, query_rows=20).collect():
+    for r in nearest_neighbours(frame, frame.filter("vec_id % 60 = 0"), k=10, query_rows=20).collect():
         found.setdefault(r.query_id, []).append((r["rank"], r.vec_id, r.score))
     hits = 0
     for i in range(0, 3000, 60):
@@ -46,14 +50,28 @@ def test_odd_vectors_take_no_part(spark):
 
 
 def test_only_rows_of_probed_buckets_are_scored():
-    class Counting(Block):
-        scored = 0
+    vectors = np.random.default_rng(6).normal(size=(2000, 48))
+    lengths = np.linalg.norm(vectors, axis=1)
+    asked = Probes(np.arange(50), vectors[:50], tables=4, probes=2, longest=np.quantile(lengths, 0.99), seed=11)
+    best = Best(50, 5)
+    scored = asked.search(vectors, np.arange(2000), best)
+    assert all(len(ids) == 5 for ids in best.ids) and 250 <= scored < 50 * 2000 / 4
+    # the longest rows may be near to any query
+    assert asked.candidates(vectors)[lengths > asked.longest * 1.001].all()
 
-        def scores(self, query, at):
-            self.scored += len(at)
-            return super().scores(query, at)
 
-    vectors = np.random.default_rng(6).normal(size=(2000, 48))
-    block = Counting(vectors, np.arange(2000), tables=4, seed=11)
-    query, _, _ = block.search(vectors[:50], np.arange(50), k=5, probes=2)
-    assert len(query) == 250 and 250 <= block.scored < 50 * 2000 / 4
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])
+def test_most_true_neighbours_are_found(spark, folder):
+    frame = spark.read.parquet(f"{data_dir(folder)}/embeddings.parquet")
+    rows = [(r.vec_id, r.embedding) for r in frame.collect() if r.embedding and np.isfinite(np.array(r.embedding, float)).all()]
+    ids, vectors = np.array([i for i, _ in rows]), np.array([v for _, v in rows], float)
+    found = {}
+    for r in nearest_neighbours(frame, frame.filter("vec_id % 20 = 0")).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    assert set(found) == {i for i in ids.tolist() if i % 20 == 0}
+    hits = 0
+    for i, v in zip(ids, vectors):
+        if i % 20 == 0:
+            order = np.argsort(-np.where(ids == i, -np.inf, vectors @ v))[:20]
+            hits += len(found[i] & set(ids[order].tolist()))
+    assert hits >= 0.95 * 20 * len(found)
