@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -85,8 +84,8 @@ class Probes:
             at = np.flatnonzero(met[:, i])
             rough = rows[at] @ self.vectors[i]
             good = at[rough >= best.least(i) - margin[i]]
-            # summed alike for every pair, so that equal vectors tie
-            best.add(i, np.array([math.fsum(x) for x in rows[good] * self.vectors[i]]), ids[good])
+            # summed along each row in the same order, so that equal vectors tie
+            best.add(i, (rows[good] * self.vectors[i]).sum(1), ids[good])
         return int(met.sum())
 
 
