@@ -37,7 +37,8 @@ def drop_rejected(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
     kept = apply_quality_rules(docs, labels).filter("kept").select("row_key").distinct()
     key = row_key(docs["doc_id"].cast("long"), docs["text"].cast("string"))
-    return docs.select(key.alias("row_key"), F.struct("*").alias("doc")).join(kept, "row_key").select("doc.*")
+    return docs.select(key.alias("row_key"), F.struct("*").alias("doc")).join(
+        kept.hint("shuffle_hash"), "row_key").select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
