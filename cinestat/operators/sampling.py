@@ -8,8 +8,8 @@ that order.  The cutoff is found without a global sort: rows are counted per
 below the boundary are taken, and only the boundary bucket is refined, by the
 next 16 bits, until it is small enough to rank directly.  Each refinement
 is a filter plus a small aggregate; the final sample is a plain filter.
-The hashed input is written to the checkpoint folder once, so these passes
-read it back instead of recomputing it (and its shuffles).
+The hashed input is written to the shared folder once, as parquet, so these
+passes read only its hashes and keys, and nothing is computed again.
 """
 
 from __future__ import annotations
@@ -22,10 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestat.functions import hash_unit
-from cinestat.session import checkpoint
+from cinestat.session import stored
 
 _PREFIX_HEX = 4          # hex digits per refinement level (65,536 buckets)
-_DIRECT_LIMIT = 200_000  # boundary bucket size below which rows are ranked
 
 
 def order_hash(keys: Sequence[str], seed: int, salt: str) -> Column:
@@ -53,8 +52,11 @@ class Cutoff:
 
 
 def find_cutoff(df: DataFrame, keys: Sequence[str], size: int,
-                hash_col: str = "_h") -> Cutoff:
-    """The ``size``-th smallest (hash, keys) of ``df`` (which carries hash_col)."""
+                hash_col: str = "_h", direct_rows: int = 200_000) -> Cutoff:
+    """The ``size``-th smallest (hash, keys) of ``df`` (which carries hash_col).
+
+    A boundary bucket of up to ``direct_rows`` rows is ranked as it is, a larger one refined first.
+    """
     if size <= 0:
         return Cutoff(None, ())
     scope = df.select(hash_col, *keys)
@@ -77,7 +79,7 @@ def find_cutoff(df: DataFrame, keys: Sequence[str], size: int,
             raise ValueError("sample larger than the table")
         need -= before
         prefix = prefix + chosen["_b"]
-        if chosen["count"] <= _DIRECT_LIMIT or len(prefix) >= 32:
+        if chosen["count"] <= direct_rows or len(prefix) >= 32:
             break
     boundary = scope.filter(F.col(hash_col).startswith(prefix))
     last = (boundary.orderBy(F.col(hash_col), *[F.col(k).asc_nulls_first() for k in keys])
@@ -110,7 +112,7 @@ def exact_sample(df: DataFrame, fraction: float, seed: int, keys: Sequence[str]
     ``keys`` must identify rows (the default is the file position).
     """
     keys = list(keys)
-    hashed = checkpoint(df.withColumn("_h", order_hash(keys, seed, salt)))
+    hashed = stored(df.withColumn("_h", order_hash(keys, seed, salt)), "hashed-rows")
     n = hashed.count()
     cut = find_cutoff(hashed, keys, sample_size(n, fraction, rounding))
     return hashed.filter(within_cutoff(cut, keys)).drop("_h")
@@ -126,7 +128,7 @@ def exact_split(df: DataFrame, fraction: float, seed: int, keys: Sequence[str] =
     the first part with all their rows.
     """
     keys = list(keys)
-    hashed = checkpoint(df.withColumn("_h", order_hash(keys, seed, salt)))
+    hashed = stored(df.withColumn("_h", order_hash(keys, seed, salt)), "hashed-rows")
     units = hashed.select("_h", *keys).distinct() if _maybe_repeated(keys) else hashed
     n = units.count()
     cut = find_cutoff(units, keys, sample_size(n, fraction, rounding))
@@ -142,7 +144,7 @@ def exact_folds(df: DataFrame, k: int, seed: int, keys: Sequence[str] = ("row_id
     in hash order; the k - 1 boundaries are found like a sample cutoff.
     """
     keys = list(keys)
-    hashed = checkpoint(df.withColumn("_h", order_hash(keys, seed, salt)))
+    hashed = stored(df.withColumn("_h", order_hash(keys, seed, salt)), "hashed-rows")
     n = hashed.count()
     fold = F.lit(0)
     for j in range(1, k):

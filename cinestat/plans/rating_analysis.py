@@ -76,8 +76,11 @@ def approx_cardinality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def genre_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct genres in the order they first appear in the file."""
-    return first_seen(Catalogue.of(spark, data_dir).dedup, "genre")
+    """Distinct genres in the order they first appear in the file.
+
+    A repeated record never comes first, so the raw credits give the same rows.
+    """
+    return first_seen(Catalogue.of(spark, data_dir).credits, "genre")
 
 
 def rating_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+from cinestat.operators.sampling import find_cutoff, order_hash
 from cinestat.plans import samples
 from cinestat.plans.catalogue import Catalogue
 from tests.conftest import data_dir
@@ -17,3 +18,14 @@ def test_bernoulli_sample_bounds_and_rows(spark):
         assert abs(k - n * 0.01) <= 4 * math.sqrt(n * 0.01 * 0.99)
         assert sample.select("row_id").distinct().count() == k
         assert sample.exceptAll(dedup).count() == 0
+
+
+def test_cutoffs_are_the_same_however_far_a_bucket_is_refined(spark):
+    # made up hashes with few different beginnings, so that one bucket holds nearly all rows
+    rows = spark.range(3000).withColumn("_h", order_hash(["id"], 7, "x"))
+    crowded = rows.selectExpr("id", "concat(repeat('a', 6), substring(_h, 1, 26)) as _h")
+    ranked = sorted((r["_h"], r.id) for r in crowded.collect())
+    for size in (1, 1234, 3000):
+        for direct_rows in (10, 200_000):
+            cut = find_cutoff(crowded, ["id"], size, direct_rows=direct_rows)
+            assert (cut.hash, *cut.keys) == ranked[size - 1]
