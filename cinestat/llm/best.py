@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import Row
 
 _NO_ROWS = np.empty(0, np.int64)
 
@@ -35,3 +38,18 @@ class Best:
         return pa.record_batch([slot, np.concatenate([_NO_ROWS, *self.ids]),
                                 np.concatenate([np.empty(0), *self.scores])],
                                names=["slot", "vec_id", "score"])
+
+
+def gathered(blocks: Iterator[Row], rows: int) -> Iterator[list[Row]]:
+    """Blocks (with a list ``ids`` each) in groups that end once they hold ``rows`` ids.
+
+    How many blocks a table has depends on its partitions; how many groups, on its rows only.
+    """
+    group: list[Row] = []
+    for block in blocks:
+        group.append(block)
+        if sum(len(b.ids) for b in group) >= rows:
+            yield group
+            group = []
+    if group:
+        yield group

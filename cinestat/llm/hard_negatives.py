@@ -8,14 +8,13 @@ scores the rows which may fall into its window.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinestat.llm.best import Best
+from cinestat.llm.best import Best, gathered
 from cinestat.llm.vector_blocks import hilbert_blocks, matrix, whole_vectors
 from cinestat.session import run_path
 
@@ -121,8 +120,8 @@ def hard_negatives(embeddings: DataFrame, anchors: DataFrame, positives: int = 5
     A negative has another label and ``low`` to ``high`` percent of the
     positive's score.  Higher scores come first, ties go to the smaller id.
 
-    Anchors are searched in groups of ``at_once`` trees of up to ``tree_rows``
-    near anchors.  A group is sent to all tasks and its result stored, so a
+    Anchors are searched in groups that fill about ``at_once`` trees of up to
+    ``tree_rows`` near anchors.  A group is sent to all tasks and its result stored, so a
     lost executor costs one group at most; vectors are shuffled only once.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``,
@@ -138,8 +137,7 @@ def hard_negatives(embeddings: DataFrame, anchors: DataFrame, positives: int = 5
     path, schema = run_path(spark, "negatives"), (
         "anchor_id long, positive_id long, rank int, negative_id long, positive_score long, negative_score long")
     spark.createDataFrame([], schema).write.parquet(path)
-    waiting = groups.select("ids", "labels", "vectors").toLocalIterator()
-    while some := list(islice(waiting, at_once)):
+    for some in gathered(groups.select("ids", "labels", "vectors").toLocalIterator(), tree_rows * at_once):
         trees = [AnchorTree(np.array(r.ids), np.array(r.labels), np.array(r.vectors, float).reshape(-1, dims)) for r in some]
         ids, scores = _positives(blocks, trees, dims, positives)
 

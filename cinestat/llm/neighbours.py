@@ -11,7 +11,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinestat.llm.best import Best
+from cinestat.llm.best import Best, gathered
 from cinestat.session import run_path, stored
 
 
@@ -106,7 +106,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     """The k rows with the largest inner product for each query, found through hash tables.
 
     Both inputs have ``vec_id`` and ``embedding``.  Queries go to all tasks in
-    groups of up to ``query_rows``, as tables of the buckets they probe.  Each
+    groups of about ``query_rows``, as tables of the buckets they probe.  Each
     row is hashed where it is read and compared with the queries that its
     buckets lead to, so no row is shuffled or copied, equal vectors stay
     spread over all tasks, and only the best k of each query leave a task.
@@ -142,9 +142,11 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
     path, schema = run_path(spark, "neighbours"), "query_id long, rank int, vec_id long, score double"
     spark.createDataFrame([], schema).write.parquet(path)
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    for group in groups.filter(F.col("size").isin(list(longest))).toLocalIterator():
-        sent = spark.sparkContext.broadcast(Probes(
-            np.array(group.ids), np.array(group.vectors).reshape(len(group.ids), -1), tables, probes, longest[group.size], seed))
+    for size, group in ((size, group) for size in longest for group in gathered(
+            groups.filter(F.col("size") == size).toLocalIterator(), query_rows)):
+        ids, vectors = (np.concatenate([block[c] for block in group]) for c in ("ids", "vectors"))
+        sent = spark.sparkContext.broadcast(
+            Probes(ids, vectors.reshape(len(ids), size), tables, probes, longest[size], seed))
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             asked = sent.value
@@ -157,7 +159,7 @@ def nearest_neighbours(embeddings: DataFrame, queries: DataFrame, k: int = 20, t
             yield pa.record_batch([asked.ids[found.column("slot").to_numpy()], found.column("vec_id"), found.column("score")],
                                   names=["query_id", "vec_id", "score"])
 
-        found = rows.filter(F.col("size") == group.size).select("vec_id", "embedding").mapInArrow(
+        found = rows.filter(F.col("size") == size).select("vec_id", "embedding").mapInArrow(
             search, "query_id long, vec_id long, score double").distinct()
         found.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k).select(
             "query_id", "rank", "vec_id", "score").write.mode("append").parquet(path)
