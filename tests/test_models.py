@@ -1,11 +1,15 @@
 """Planted structures are recovered; fitted models obey their laws."""
 
+import random
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
+from cinestat.functions import hash_unit, poisson_count
 from cinestat.models.kmeans import kmeans_restarts
-from cinestat.models.tree import RatingTreeModel, TreeSpec, cp_table, grow_trees, pruned_tree
-from cinestat.models.tuning import weighted_points
+from cinestat.models.tree import ForestGrower, RatingTreeModel, TreeSpec, cp_table, grow_trees, pruned_tree
+from cinestat.models.tuning import fit_tuned_tree, weighted_points
 from cinestat.session import run_path
 from pyspark.ml.feature import VectorAssembler
 
@@ -36,6 +40,51 @@ def test_min_bucket_is_respected(spark):
     assert all(nodes[n.id // 2].w >= 20 for n in nodes.values() if n.id > 1)
 
 
+@pytest.mark.parametrize("task_points", [40, 200_000])
+def test_tree_is_the_same_level_by_level_and_inside_tasks(spark, task_points):
+    rng = random.Random(5)
+    rows = [(t, rng.choice("ABCDE"), rng.choice("XYZ"), rng.randrange(1950, 1990), rng.choice([0.0, 1.0, 1.0, 3.0]))
+            for t in (1, 2) for _ in range(900)]
+    rows = [(*r, r[4] * (4 + (r[3] > 1970) + (r[1] == "C") * 2 + rng.randrange(3) / 2)) for r in rows]
+    points = spark.createDataFrame([(*r, r[5] ** 2 / max(r[4], 1.0)) for r in rows],
+                                   "tree int, genre string, country string, year int, w double, sy double, syy double")
+    spec = TreeSpec(["genre", "country"], ["year"], {"genre": "A", "country": "X"})
+    levels = grow_trees(spark, points, spec, 0.001, task_points=0)
+    grower = ForestGrower(spark, points, spec, task_points=task_points).grow(0.05).grow(0.001)
+
+    def shape(trees):
+        return {(t, n.id, n.feature, n.threshold, n.level, round(n.w, 6), round(n.sy, 6), round(n.syy, 6))
+                for t, nodes in trees.items() for n in nodes.values()}
+
+    assert len(levels.trees[1]) > 15
+    assert shape(grower.trees) == shape(levels.trees)
+    columns = ["tree", "genre", "country", "year", "w", "sy", "node"]
+    assert Counter(grower.routed.select(columns).collect()) == Counter(levels.points.select(columns).collect())
+
+
+def test_bootstrap_tuning_scores_rows_left_out(spark):
+    ratings = {i: 8.0 if i % 3 else 5.0 for i in range(240)}
+    rows = spark.createDataFrame([(i, "B" if i % 3 else "A", 2000, r) for i, r in ratings.items()],
+                                 "row_id long, genre string, year int, rating double")
+    result = fit_tuned_tree(spark, rows, TreeSpec(["genre"], ["year"], {"genre": "A"}), resamples=4, seed=9)
+    count = poisson_count(hash_unit(F.lit("bootstrap"), F.lit(9), F.col("tree"), F.col("row_id")))
+    drawn = (rows.withColumn("tree", F.explode(F.sequence(F.lit(1), F.lit(4))))
+             .select("tree", "rating", count.alias("n")).toPandas())
+    rmse, mae = [], []
+    for _, part in drawn.groupby("tree"):
+        mean = (part.rating * part.n).sum() / part.n.sum()
+        error = part.rating[part.n == 0] - mean
+        rmse.append((error ** 2).mean() ** 0.5)
+        mae.append(error.abs().mean())
+    # one split explains everything: the largest cp leaves the mean alone, the smallest no error
+    (top, *root_only, kept_top), (low, *one_split, kept_low) = result.rows
+    assert (top, low) == (pytest.approx(1.0), 0.0)
+    assert root_only == pytest.approx([sum(rmse) / 4, sum(mae) / 4])
+    assert one_split == pytest.approx([0.0, 0.0])
+    assert (kept_top, kept_low) == (False, True)
+    assert {n.mean for n in result.model.nodes.values() if not n.is_split} == {5.0, 8.0}
+
+
 def test_kmeans_recovers_planted_points_and_refuses_too_few(spark):
     pts = spark.createDataFrame([(0.0, 0.0, 50.0), (5.0, 0.0, 30.0), (0.0, 5.0, 20.0)],
                                 "a double, b double, n double")
