@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import re
 from collections.abc import Iterable, Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ _CHUNKS = re.compile(rf" ?[^{_SPACE}]+|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
 
 
 _DECODED_IDS = 300_000
+#: So few pieces are merged faster one by one than side by side.
+_FEW = 12
 
 
 def _gather(flat: np.ndarray, offsets: np.ndarray, items: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -71,11 +74,45 @@ class Vocabulary:
         at = np.minimum(np.searchsorted(self.pairs, keys), len(self.pairs) - 1)
         return np.where((self.pairs[at] == keys) & (left >= 0) & (right >= 0), self.merged[at], -1)
 
+    @cached_property
+    def rank_of_pair(self) -> dict[int, int]:
+        """The same ranks for plain numbers, by ``left * width + right``."""
+        return dict(zip(self.pairs.tolist(), self.merged.tolist()))
+
     def decode(self, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Bytes of all ids in a row, and where each id's bytes begin."""
         return _gather(self.bytes, self.offsets, ids)
 
 
+def _merge_alone(token: list[int], after: list[int], before: list[int], tree: list[int], none: int,
+                 levels: int, vocabulary: Vocabulary) -> list[int]:
+    """Merge one piece to its end; the arguments are its rows of the arrays in :func:`_merge`."""
+    size, width, ranks = 1 << levels, vocabulary.width, vocabulary.rank_of_pair
+
+    def update(position: int, left: int, right: int) -> None:
+        rank = ranks.get(left * width + right) if left >= 0 and right >= 0 else None
+        node = position + size
+        tree[node] = none if rank is None else (rank << levels) | position
+        while node > 1:
+            least = min(tree[node], tree[node ^ 1])
+            node >>= 1
+            if tree[node] == least:
+                return
+            tree[node] = least
+
+    while tree[1] < none:
+        merged, at = tree[1] >> levels, tree[1] & (size - 1)
+        gone, left = after[at], before[at]
+        right = after[gone]
+        token[at], token[gone] = merged, -1
+        after[at], before[right] = right, at
+        update(gone, -1, -1)
+        update(at, merged, token[right])
+        if left < size:
+            update(left, token[left], merged)
+    return token
+
+
 def _merge(pieces: list[bytes], levels: int, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """Token ids of pieces with at most ``2 ** levels`` bytes, all merged side by side.
 
@@ -114,7 +151,11 @@ def _merge(pieces: list[bytes], levels: int, vocabulary: Vocabulary) -> tuple[np
         best = tree[live * (2 * size) + 1]
         if not (best < none).all():
             live, best = live[best < none], best[best < none]
-        if not len(live):
+        if len(live) <= _FEW:
+            for i in live.tolist():
+                links, nodes = slice(i * (size + 1), (i + 1) * (size + 1)), slice(2 * i * size, 2 * (i + 1) * size)
+                token[i] = _merge_alone(token[i].tolist(), after[links].tolist(), before[links].tolist(),
+                                        tree[nodes].tolist(), int(none), levels, vocabulary)
             return flat[flat >= 0], (token >= 0).sum(axis=1)
         row, root = live * (size + 1), live * (2 * size)
         at = (best & (size - 1)).astype(np.int64)

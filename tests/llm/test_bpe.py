@@ -1,6 +1,8 @@
 """Byte-level BPE against an independent encoder, and exact round trips."""
 
 import os
+import random
+import time
 
 import numpy as np
 import pytest
@@ -34,6 +36,22 @@ def test_small_passes_give_the_same_ids():
     assert expected[0] == [i for p in pieces for i in OTHER.encode_ordinary(p.decode())]
 
 
+def test_one_very_long_word():
+    rng = random.Random(4)
+    word = "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=160_000))
+    started = time.process_time()
+    ids, _ = merge_pieces([word.encode()], VOCABULARY)
+    assert time.process_time() - started < 10  # 31 s with arrays of length one
+    assert ids.tolist() == OTHER.encode_ordinary(word)
+
+
+def test_many_pieces_side_by_side():
+    rng = random.Random(5)
+    words = list({"".join(rng.choices("abcdeinorst", k=rng.randint(9, 16))) for _ in range(400)})
+    ids, ends = merge_pieces([w.encode() for w in words], VOCABULARY)
+    assert [ids[a:b].tolist() for a, b in zip(ends[:-1], ends[1:])] == [OTHER.encode_ordinary(w) for w in words]
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError):
         Vocabulary({b"a": 0})
