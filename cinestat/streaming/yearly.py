@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from cinestat.functions import nan_to_null
 from cinestat.sources.tables import CREDIT_COLUMNS, CREDIT_SCHEMA
 
+_COUNTS = "year int, count long"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -44,10 +45,16 @@ def start_yearly_counts(spark: SparkSession, landing: str, table: str, checkpoin
 
 
 def read_yearly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """The counts after the newest complete batch."""
-    batches = spark.read.parquet(table)
-    newest = batches.agg(F.max("batch")).first()[0]
-    return batches.filter(F.col("batch") == newest).drop("batch")
+    """The counts after the newest complete batch; no rows before the first one.
+
+    A batch is complete once Spark has put the ``_SUCCESS`` file into its folder.
+    """
+    marks = spark._jvm.org.apache.hadoop.fs.Path(f"{table}/batch=*/_SUCCESS")
+    found = marks.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marks)
+    batches = [int(f.getPath().getParent().getName().removeprefix("batch=")) for f in found or []]
+    if not batches:
+        return spark.createDataFrame([], _COUNTS)
+    return spark.read.schema(_COUNTS).parquet(f"{table}/batch={max(batches)}")
 
 
 def yearly_counts(spark: SparkSession, landing: str, table: str, checkpoint: str,

@@ -14,8 +14,9 @@ def test_counts_after_each_arrival(spark):
         counts = yearly_counts(spark, f"{base}/landing", f"{base}/table", f"{base}/state")
     expected = credits.drop("row_id").distinct().groupBy("year").count()
     assert counts.exceptAll(expected).count() == 0 and expected.exceptAll(counts).count() == 0
-    # what an interrupted write leaves behind, made up for the test: a folder without committed files
-    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{base}/table/batch=99/_temporary/0")
-    hadoop.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hadoop)
+    # what an interrupted write leaves behind, made up for the test: files without the mark of a finished job
+    unmarked = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+    counts.limit(3).write.options(**unmarked).parquet(f"{base}/table/batch=99")
     assert read_yearly_counts(spark, f"{base}/table").exceptAll(expected).count() == 0
     assert read_yearly_counts(spark, f"{base}/table").count() == expected.count()
+    assert read_yearly_counts(spark, f"{base}/nothing-yet").collect() == []
