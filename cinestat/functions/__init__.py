@@ -6,6 +6,7 @@ from cinestat.functions.columns import (
     hash_unit,
     nan_to_null,
     poisson_count,
+    row_marks,
     scaled_sum,
 )
 
@@ -15,5 +16,6 @@ __all__ = [
     "hash_unit",
     "nan_to_null",
     "poisson_count",
+    "row_marks",
     "scaled_sum",
 ]
