@@ -74,7 +74,8 @@ class Segmentation:
 
         Stored once: vocabularies, points and segments all start from it.
         """
-        d = Catalogue.of(self.spark, self.data_dir).dedup
+        d = Catalogue.of(self.spark, self.data_dir).dedup_with(
+            "country", "genre", "person", "rating", "year", "role")
         rows = d.filter((F.col("year") >= self.since) & (F.col("role") == self.role))
         rows = rows.select("row_id", "country", "genre", F.col("person").alias("director_name"),
                            "rating", "year")

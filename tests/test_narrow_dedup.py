@@ -4,6 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators.dedup import dedup_columns, dedup_rows, first_of_dedup
+from cinestat.plans import entries, rating_analysis, rating_model, segmentation
+from cinestat.plans.catalogue import Catalogue
 
 
 @pytest.fixture(scope="module")
