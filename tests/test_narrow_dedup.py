@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators.dedup import dedup_columns, dedup_rows, first_of_dedup
-from cinestat.plans import entries, rating_analysis, rating_model, segmentation
-from cinestat.plans.catalogue import Catalogue
+from cinestat.plans import rating_analysis
+from tests.conftest import data_dir
 
 
 @pytest.fixture(scope="module")
@@ -27,3 +27,10 @@ def test_first_rows_and_count(rows):
     assert n == 6 and [r["row_id"] for r in head.collect()] == [1, 2, 4]
     empty, none = first_of_dedup(rows.filter("row_id < 0"), 3)
     assert none == 0 and empty.collect() == []
+
+
+@pytest.mark.parametrize("query", [rating_analysis.approx_rating_summary])
+def test_names_are_not_shuffled(spark, query):
+    plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not any("person#" in line or "title#" in line for line in shuffles)
