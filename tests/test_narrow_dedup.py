@@ -29,7 +29,7 @@ def test_first_rows_and_count(rows):
     assert none == 0 and empty.collect() == []
 
 
-@pytest.mark.parametrize("query", [rating_analysis.approx_rating_summary, rating_analysis.null_profile, rating_analysis.rating_summary])
+@pytest.mark.parametrize("query", [rating_analysis.approx_rating_summary, rating_analysis.null_profile, rating_analysis.rating_summary, rating_analysis.credits_per_year])
 def test_names_are_not_shuffled(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
