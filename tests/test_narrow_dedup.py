@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators.dedup import dedup_columns, dedup_rows, first_of_dedup
-from cinestat.plans import rating_analysis
+from cinestat.plans import rating_analysis, rating_model
 from tests.conftest import data_dir
 
 
@@ -29,7 +29,7 @@ def test_first_rows_and_count(rows):
     assert none == 0 and empty.collect() == []
 
 
-@pytest.mark.parametrize("query", [rating_analysis.approx_rating_summary, rating_analysis.null_profile, rating_analysis.rating_summary, rating_analysis.credits_per_year])
+@pytest.mark.parametrize("query", [rating_analysis.approx_rating_summary, rating_analysis.null_profile, rating_analysis.rating_summary, rating_analysis.credits_per_year, rating_model.model_vocabularies])
 def test_names_are_not_shuffled(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
