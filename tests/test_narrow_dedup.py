@@ -4,7 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from cinestat.operators.dedup import dedup_columns, dedup_rows, first_of_dedup
-from cinestat.plans import rating_analysis, rating_model
+from cinestat.plans import entries, rating_analysis, rating_model, segmentation
+from cinestat.plans.catalogue import Catalogue
 from tests.conftest import data_dir
 
 
@@ -29,8 +30,18 @@ def test_first_rows_and_count(rows):
     assert none == 0 and empty.collect() == []
 
 
-@pytest.mark.parametrize("query", [rating_analysis.approx_rating_summary, rating_analysis.null_profile, rating_analysis.rating_summary, rating_analysis.credits_per_year, rating_model.model_vocabularies])
+@pytest.mark.parametrize("query", [
+    rating_analysis.null_profile, rating_analysis.rating_summary, rating_analysis.approx_rating_summary,
+    rating_analysis.credits_per_year, rating_analysis.genre_rating_histogram, rating_model.model_vocabularies])
 def test_names_are_not_shuffled(spark, query):
     plan = query(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
     shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
     assert shuffles and not any("person#" in line or "title#" in line for line in shuffles)
+
+
+def test_segmentation_writes_no_table_that_it_does_not_read(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(Catalogue, "materialize", lambda self: written.append(self) or self)
+    monkeypatch.setattr(entries, "SEGMENTATION_ANALYSES", [("cardinalities", segmentation.segment_cardinalities)])
+    assert entries.segmentation_entry(spark, data_dir("sf0.001")).count() == 1
+    assert not written
