@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cinestat.operators.dedup import dedup_columns, dedup_rows, first_of_dedup
+from cinestat.operators.dedup import dedup_columns, dedup_rows, dedup_table, first_of_dedup, split_by_repeats
 from cinestat.plans import entries, rating_analysis, rating_model, segmentation
 from cinestat.plans.catalogue import Catalogue
 from tests.conftest import data_dir
@@ -23,6 +23,24 @@ def test_same_rows_as_whole_row_dedup(rows):
         map(str, expected.collect()))
 
 
+def test_rows_without_a_copy_are_taken_as_they_are(rows):
+    single, others = split_by_repeats(rows, ["title", "person", "rating"])
+    assert sorted(r["row_id"] for r in single.collect()) == [2, 5, 6]
+    assert others.count() == 6
+    assert sorted(map(str, dedup_table(rows).collect())) == sorted(map(str, dedup_rows(rows).collect()))
+
+
+def test_crowded_bits_lose_no_row(spark, monkeypatch):
+    monkeypatch.setattr("cinestat.operators.dedup._WORDS", 1)
+    many = spark.range(600).selectExpr("id as row_id", "string(id % 500) as title")
+    assert sorted(r["row_id"] for r in dedup_table(many).collect()) == list(range(500))
+
+
+def test_whole_credits_are_aggregated_only_where_they_may_repeat(spark):
+    plan = Catalogue(spark, data_dir("sf0.001")).dedup._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and "_bits" in plan
+
+
 def test_first_rows_and_count(rows):
     head, n = first_of_dedup(rows, 3)
     assert n == 6 and [r["row_id"] for r in head.collect()] == [1, 2, 4]
