@@ -2,7 +2,8 @@
 
 import math
 
-from cinestat.operators.sampling import find_cutoff, order_hash
+from cinestat.operators import sampling
+from cinestat.operators.sampling import exact_sample, find_cutoff, order_hash
 from cinestat.plans import samples
 from cinestat.plans.catalogue import Catalogue
 from tests.conftest import data_dir
@@ -20,6 +21,16 @@ def test_bernoulli_sample_bounds_and_rows(spark):
         assert sample.exceptAll(dedup).count() == 0
 
 
+def test_export_writes_no_whole_rows_to_draw_from(spark, monkeypatch):
+    folder = data_dir("sf0.01")
+    expected = exact_sample(Catalogue(spark, folder).dedup, 0.01, 42).select("row_id").collect()
+    written, stored = [], sampling.stored
+    monkeypatch.setattr(sampling, "stored", lambda df, name: written.append(df.columns) or stored(df, name))
+    sample = samples.export_sample(spark, folder).select("row_id").collect()
+    assert written == [["row_id", "_h"]]
+    assert sample and sorted(sample) == sorted(expected)
+
+
 def test_cutoffs_are_the_same_however_far_a_bucket_is_refined(spark):
     # made up hashes with few different beginnings, so that one bucket holds nearly all rows
     rows = spark.range(3000).withColumn("_h", order_hash(["id"], 7, "x"))
