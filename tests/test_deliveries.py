@@ -52,6 +52,13 @@ def test_update_adds_each_new_credit_once(spark, folder):
     assert updated_credits(rows, records).filter("file_id is not null").count() == 0
 
 
+def test_update_takes_credits_without_a_copy_as_they_are(spark):
+    credits = read_credits(spark, data_dir("sf0.001"))
+    records = credits.selectExpr("row_id as file_id", "1 as line", "*").drop("row_id")
+    plan = updated_credits(credits, records)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.startswith("Union") and "_bits" in plan
+
+
 def test_update_of_an_empty_table(spark):
     path = data_dir("sf0.001")
     credits, records = read_credits(spark, path).limit(0), load_extracts(spark, path)[0]
