@@ -27,7 +27,7 @@ def test_export_writes_no_whole_rows_to_draw_from(spark, monkeypatch):
     written, stored = [], sampling.stored
     monkeypatch.setattr(sampling, "stored", lambda df, name: written.append(df.columns) or stored(df, name))
     sample = samples.export_sample(spark, folder).select("row_id").collect()
-    assert written == [["row_id", "_h"]]
+    assert written == [["row_id"]]
     assert sample and sorted(sample) == sorted(expected)
 
 
