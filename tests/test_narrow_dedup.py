@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from cinestat.operators.dedup import dedup_columns, dedup_rows, dedup_table, first_of_dedup, split_by_repeats
+from cinestat.operators.dedup import (
+    dedup_columns, dedup_rows, dedup_table, first_of_dedup, keep_first, keep_first_table, split_by_repeats)
 from cinestat.plans import entries, rating_analysis, rating_model, segmentation
 from cinestat.plans.catalogue import Catalogue
 from tests.conftest import data_dir
@@ -41,6 +42,21 @@ def test_whole_credits_are_aggregated_only_where_they_may_repeat(spark):
     assert plan.startswith("Union") and "_bits" in plan
 
 
+@pytest.mark.parametrize("words", [1, 1 << 20])
+def test_first_credit_of_each_title_is_kept_with_or_without_crowded_bits(spark, rows, monkeypatch, words):
+    monkeypatch.setattr("cinestat.operators.dedup._WORDS", words)
+    many = spark.range(600).selectExpr("600 - id as row_id", "string(id % 150) as title", "string(id) as person",
+                                       "double(id) as rating")
+    for df, keys in ((rows.unionByName(many), "title"), (rows, ["title", "person"])):
+        expected = sorted(map(str, keep_first(df, keys).collect()))
+        assert sorted(map(str, keep_first_table(df, keys).collect())) == expected
+
+
+def test_whole_credits_are_sorted_only_where_they_may_be_a_first_credit(spark):
+    plan = Catalogue(spark, data_dir("sf0.001")).titles._jdf.queryExecution().optimizedPlan().toString()
+    assert "getbit(_bits" in plan.split("Aggregate [title", 1)[1]
+
+
 def test_first_rows_and_count(rows):
     head, n = first_of_dedup(rows, 3)
     assert n == 6 and [r["row_id"] for r in head.collect()] == [1, 2, 4]
